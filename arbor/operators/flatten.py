@@ -170,10 +170,15 @@ def _walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def walk_threads(thread_lines: DataFrame, suffix: str = THREAD_SUFFIX) -> DataFrame:
-    """Walk every line of files ending in ``suffix``; rows of all four kinds."""
+    """Walk every line of files ending in ``suffix``; rows of all four kinds.
+
+    Works on batch and streaming DataFrames alike.
+    """
     lines = thread_lines.where(F.col("src_file").endswith(suffix)).select(
         "src_file", "line_no", "landed_at", "line")
-    walked = spread(lines, "src_file", "line_no").mapInPandas(_walk_batches, WALK_SCHEMA)
+    if not lines.isStreaming:
+        lines = spread(lines, "src_file", "line_no")
+    walked = lines.mapInPandas(_walk_batches, WALK_SCHEMA)
     return walked.withColumn("created_time", F.col("wall_time").cast("timestamp_ntz"))
 
 

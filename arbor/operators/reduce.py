@@ -30,6 +30,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return out.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
 
 
+def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+              payload: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row that is largest in ``order``."""
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)]
+    fields += [F.col(p).alias(p) for p in payload]
+    out = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_best"))
+    return out.select(*keys, *[F.col(f"_best.{p}").alias(p) for p in payload])
+
+
 def nulls_last(col: str) -> list[Column]:
     """Order terms that sort ``col`` ascending with NULLs last."""
     return [F.col(col).isNull(), F.col(col)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -32,9 +33,44 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     shared_dir(spark)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Python functions that run in tasks (the thread walker, the NFC helper)
+    are pickled by reference to this package, so executors must be able to
+    import it.  The package is zipped once per SparkContext into the shared
+    folder and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package)
+    base = shared_dir(spark)
+    if base.startswith("/") or base.startswith("file:"):
+        local = work_dir(spark, "pyfiles").replace("file:", "")
+    else:
+        # addPyFile uploads from the driver, so the archive is built next to it.
+        local = tempfile.mkdtemp(prefix="arbor-pyfiles-")
+    archive = os.path.join(local, "arbor.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    zf.write(path, os.path.relpath(path, root))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
