@@ -161,11 +161,16 @@ def _walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 nums.append(n)
                 landed.append(t)
                 rows.append(row)
-        cols = list(zip(*rows)) if rows else [[] for _ in _COLUMNS]
-        out = {"src_file": src, "line_no": pd.array(nums, dtype="Int64"),
+        if not rows:
+            continue
+        cols = list(zip(*rows))
+        out = {"src_file": pd.Series(src, dtype="object"), "line_no": pd.array(nums, dtype="Int64"),
                "landed_at": pd.to_datetime(pd.Series(landed, dtype="object"))}
         for name, values in zip(_COLUMNS, cols):
-            out[name] = pd.array(list(values), dtype="Int32") if name in _INT_COLUMNS else list(values)
+            if name in _INT_COLUMNS:
+                out[name] = pd.array(list(values), dtype="Int32")
+            else:
+                out[name] = pd.Series(list(values), dtype="object")
         yield pd.DataFrame(out)
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from arbor.operators.reduce import keep_first, nulls_last
 
-# Best snapshot first: most likes, then most replies, then earliest in input order.
-_BEST_SNAPSHOT = [
-    -F.col("like_count").cast("long"),
-    -F.col("comment_count").cast("long"),
-    F.col("src_file"), F.col("line_no"), F.col("ord"),
-]
+def _best_snapshot():
+    """Best snapshot first: most likes, then most replies, then earliest in input order."""
+    return [
+        -F.col("like_count").cast("long"),
+        -F.col("comment_count").cast("long"),
+        F.col("src_file"), F.col("line_no"), F.col("ord"),
+    ]
 
 
 def comment_tree(nodes: DataFrame) -> DataFrame:
@@ -22,7 +23,7 @@ def comment_tree(nodes: DataFrame) -> DataFrame:
     """
     comments = nodes.where(F.col("comment_id").isNotNull())
     return keep_first(
-        comments, ["post_id", "comment_id"], _BEST_SNAPSHOT,
+        comments, ["post_id", "comment_id"], _best_snapshot(),
         ["parent_id", "depth", "created_time", "like_count", "comment_count"],
     )
 
@@ -30,7 +31,7 @@ def comment_tree(nodes: DataFrame) -> DataFrame:
 def post_snapshots(nodes: DataFrame) -> DataFrame:
     """One row per post_id: the best snapshot of the post node itself."""
     posts = nodes.where(F.col("comment_id").isNull())
-    return keep_first(posts, ["post_id"], _BEST_SNAPSHOT,
+    return keep_first(posts, ["post_id"], _best_snapshot(),
                       ["created_time", "like_count", "comment_count"])
 
 
