@@ -250,3 +250,92 @@ def comment_rank_within_post(spark: SparkSession, data_dir: str) -> DataFrame:
 def cumulative_comments_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running comment count and likes of each post, comment by comment."""
     return cumulative_comments_per_post_of(Inputs(spark, data_dir).tree)
+
+
+# Reference SQL (DuckDB, appended to loaded_tables.sql).
+_TIMED = "created_time <> TIMESTAMP '1970-01-16 00:51:52'"
+DAILY_COMMENT_COUNTS_SQL = f"""
+SELECT CAST(created_time AS DATE) AS comment_date, count(*) AS n_comments,
+       count(*) FILTER (WHERE depth = 1) AS n_top_level, CAST(sum(like_count) AS BIGINT) AS likes
+FROM tree WHERE {_TIMED} GROUP BY 1
+"""
+HOURLY_ACTIVITY_PROFILE_SQL = f"""
+SELECT CAST(isodow(created_time) AS INTEGER) AS day_of_week, CAST(hour(created_time) AS INTEGER) AS hour,
+       count(*) AS n_comments
+FROM tree WHERE {_TIMED} GROUP BY 1, 2
+"""
+ENGAGEMENT_BY_TYPE_DAILY_SQL = """
+SELECT CAST(t.created_time AS DATE) AS comment_date, m.type AS post_type, count(*) AS n_comments,
+       CAST(sum(t.like_count) AS BIGINT) AS likes
+FROM tree t JOIN meta m ON t.post_id = m.post_h_id
+WHERE t.created_time <> TIMESTAMP '1970-01-16 00:51:52' GROUP BY 1, 2
+"""
+PAGE_ENGAGEMENT_SUMMARY_SQL = """
+SELECT m.page_h_id, count(*) AS n_posts, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS n_comments,
+       CAST(coalesce(sum(p.like_count), 0) AS BIGINT) AS post_likes,
+       CAST(coalesce(sum(c.likes), 0) AS BIGINT) AS comment_likes
+FROM meta m
+LEFT JOIN (SELECT post_id, count(*) AS n, sum(like_count) AS likes FROM tree GROUP BY 1) c ON m.post_h_id = c.post_id
+LEFT JOIN posts p ON m.post_h_id = p.post_id
+WHERE m.page_h_id IS NOT NULL GROUP BY 1
+"""
+PAGE_NAME_ROLLUP_SQL = """
+SELECT m.name_h_id, count(DISTINCT m.page_h_id) AS n_pages, count(DISTINCT m.post_h_id) AS n_posts,
+       CAST(coalesce(sum(c.n), 0) AS BIGINT) AS n_comments
+FROM meta m LEFT JOIN (SELECT post_id, count(*) AS n FROM tree GROUP BY 1) c ON m.post_h_id = c.post_id
+WHERE m.name_h_id IS NOT NULL GROUP BY 1
+"""
+NEW_POSTS_PER_DAY_BY_TYPE_SQL = """
+SELECT CAST(created_time AS DATE) AS post_date, type AS post_type, count(*) AS n_posts
+FROM meta WHERE created_time IS NOT NULL GROUP BY 1, 2
+"""
+POST_LIFETIME_SQL = f"""
+SELECT post_id, min(created_time) AS first_comment, max(created_time) AS last_comment,
+       date_diff('second', min(created_time), max(created_time)) AS active_seconds, count(*) AS n_comments
+FROM tree WHERE {_TIMED} GROUP BY 1
+"""
+FIRST_REPLY_LATENCY_SQL = """
+SELECT t.post_id, date_diff('second', p.created_time, min(t.created_time)) AS latency_seconds
+FROM tree t JOIN posts p ON t.post_id = p.post_id
+WHERE t.created_time <> TIMESTAMP '1970-01-16 00:51:52' AND p.created_time <> TIMESTAMP '1970-01-16 00:51:52'
+GROUP BY t.post_id, p.created_time
+"""
+PEAK_HOUR_PER_PAGE_SQL = """
+SELECT page_h_id, peak_hour, n_comments FROM (
+  SELECT page_h_id, peak_hour, n_comments,
+         row_number() OVER (PARTITION BY page_h_id ORDER BY n_comments DESC, peak_hour ASC) AS rn
+  FROM (SELECT m.page_h_id, CAST(hour(t.created_time) AS INTEGER) AS peak_hour, count(*) AS n_comments
+        FROM tree t JOIN meta m ON t.post_id = m.post_h_id
+        WHERE m.page_h_id IS NOT NULL AND t.created_time <> TIMESTAMP '1970-01-16 00:51:52'
+        GROUP BY 1, 2))
+WHERE rn = 1
+"""
+ROLLING_7DAY_COMMENTS_PER_PAGE_SQL = """
+SELECT page_h_id, comment_date, n_day,
+       CAST(sum(n_day) OVER (PARTITION BY page_h_id ORDER BY comment_date
+                             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS n_7d
+FROM (SELECT m.page_h_id, CAST(t.created_time AS DATE) AS comment_date, count(*) AS n_day
+      FROM tree t JOIN meta m ON t.post_id = m.post_h_id
+      WHERE m.page_h_id IS NOT NULL AND t.created_time <> TIMESTAMP '1970-01-16 00:51:52'
+      GROUP BY 1, 2)
+"""
+TOP_LIKED_COMMENTS_PER_PAGE_SQL = """
+SELECT page_h_id, CAST(rank_in_page AS INTEGER) AS rank_in_page, post_id, comment_id, like_count FROM (
+  SELECT m.page_h_id, t.post_id, t.comment_id, t.like_count,
+         row_number() OVER (PARTITION BY m.page_h_id ORDER BY t.like_count DESC, t.post_id, t.comment_id) AS rank_in_page
+  FROM tree t JOIN meta m ON t.post_id = m.post_h_id WHERE m.page_h_id IS NOT NULL)
+WHERE rank_in_page <= 3
+"""
+COMMENT_RANK_WITHIN_POST_SQL = """
+SELECT post_id, comment_id,
+       CAST(dense_rank() OVER (PARTITION BY post_id ORDER BY like_count DESC) AS INTEGER) AS like_rank,
+       CASE WHEN sum(like_count) OVER (PARTITION BY post_id) <> 0
+            THEN like_count / sum(like_count) OVER (PARTITION BY post_id) END AS like_share
+FROM tree
+"""
+CUMULATIVE_COMMENTS_PER_POST_SQL = f"""
+SELECT post_id, comment_id, created_time,
+       row_number() OVER w AS running_count, CAST(sum(like_count) OVER w AS BIGINT) AS running_likes
+FROM tree WHERE {_TIMED}
+WINDOW w AS (PARTITION BY post_id ORDER BY created_time, comment_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -100,3 +100,41 @@ def top_threads_by_replies(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     """Top-level comments with the most direct replies, with page name and text."""
     s = Inputs(spark, data_dir)
     return top_threads_by_replies_of(s.tree, s.texts, s.meta, k)
+
+
+# Reference SQL (DuckDB, appended to loaded_tables.sql).
+COMMENT_TREE_SQL = """
+SELECT post_id, comment_id, parent_id, depth, created_time, like_count, comment_count FROM tree
+"""
+BUSIEST_TOP_LEVEL_DAY_SQL = """
+SELECT CAST(created_time AS DATE) AS comment_date, count(*) AS top_level_comments_count
+FROM tree WHERE depth = 1 AND created_time <> TIMESTAMP '1970-01-16 00:51:52'
+GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 1
+"""
+COMMENT_ENGAGEMENT_BY_TYPE_SQL = """
+SELECT m.type AS post_type, count(*) AS comment_count, CAST(sum(t.like_count) AS BIGINT) AS comment_up_likes
+FROM tree t JOIN meta m ON t.post_id = m.post_h_id
+WHERE t.created_time > TIMESTAMP '2018-01-10 00:00:00'
+GROUP BY 1 ORDER BY 1 ASC NULLS FIRST
+"""
+TOP_PAGES_BY_COMMENT_LENGTH_SQL = """
+SELECT page_id, page_name,
+       CAST(CASE WHEN n > 0 THEN ((20000 * total + n) // (2 * n)) / 10000.0 END AS DECIMAL(24, 4)) AS avg_comment_length
+FROM (SELECT m.page_h_id AS page_id, m.name_h_id AS page_name,
+             CAST(sum(length(x.message)) AS HUGEINT) AS total, count(x.message) AS n
+      FROM tree t JOIN texts x ON t.comment_id = x.h_id JOIN meta m ON t.post_id = m.post_h_id
+      GROUP BY 1, 2)
+ORDER BY avg_comment_length DESC NULLS LAST, page_id ASC NULLS FIRST, page_name ASC NULLS FIRST
+LIMIT 5
+"""
+TOP_THREADS_BY_REPLIES_SQL = """
+SELECT m.name_h_id AS page_name, t.post_id, t.comment_id, r.n AS num_replies, x.message AS top_comment_text
+FROM tree t
+JOIN (SELECT post_id, parent_id, count(*) AS n FROM tree WHERE parent_id IS NOT NULL GROUP BY 1, 2) r
+  ON t.post_id = r.post_id AND t.comment_id = r.parent_id
+JOIN meta m ON t.post_id = m.post_h_id
+LEFT JOIN texts x ON t.comment_id = x.h_id
+WHERE t.depth = 1
+ORDER BY 4 DESC, 1 ASC NULLS FIRST, 2 ASC NULLS FIRST, 3 ASC NULLS FIRST
+LIMIT 5
+"""

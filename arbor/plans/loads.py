@@ -127,3 +127,14 @@ def load_all(spark: SparkSession, text_dir: str, info_dir: str | None = None,
     if errors and len(errors) == len(jobs):
         raise errors[0][1]
     return result
+
+
+# Reference SQL (DuckDB, appended to loaded_tables.sql).
+LOAD_COMMENT_TEXT_SQL = "SELECT h_id, message FROM comment_text"
+LOAD_COMMENT_INFO_SQL = "SELECT post_id, comment_id, created_time, like_count, comment_count FROM comment_info"
+LOAD_POST_META_SQL = "SELECT created_time, type, post_h_id, page_h_id, name_h_id FROM post_meta"
+LOAD_ALL_SQL = """
+SELECT 'comment_text' AS table_name, count(*) AS rows_loaded FROM comment_text
+UNION ALL SELECT 'comment_info', count(*) FROM comment_info
+UNION ALL SELECT 'post_meta', count(*) FROM post_meta
+"""

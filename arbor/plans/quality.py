@@ -177,3 +177,82 @@ def case_variant_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like and reply changes of nodes crawled more than once."""
     return snapshot_like_growth_of(Inputs(spark, data_dir).nodes)
+
+
+# Reference SQL (DuckDB, appended to loaded_tables.sql).
+COMMENTS_MISSING_TEXT_SQL = """
+SELECT post_id, comment_id FROM tree t
+WHERE NOT EXISTS (SELECT 1 FROM comment_text c WHERE c.h_id = t.comment_id)
+"""
+ORPHAN_COMMENT_TEXTS_SQL = """
+SELECT h_id, count(*) AS text_rows FROM comment_text c
+WHERE h_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM tree t WHERE t.comment_id = c.h_id)
+GROUP BY 1
+"""
+POSTS_MISSING_META_SQL = """
+SELECT f.post_id, CAST(coalesce(c.n, 0) AS BIGINT) AS n_comments
+FROM (SELECT DISTINCT post_id FROM flat_nodes) f
+LEFT JOIN (SELECT post_id, count(*) AS n FROM tree GROUP BY 1) c ON f.post_id = c.post_id
+WHERE NOT EXISTS (SELECT 1 FROM post_meta p WHERE p.post_h_id = f.post_id)
+"""
+META_WITHOUT_THREADS_SQL = """
+SELECT post_h_id, count(*) AS meta_rows FROM post_meta p
+WHERE post_h_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM flat_nodes f WHERE f.post_id = p.post_h_id)
+GROUP BY 1
+"""
+CONFLICTING_POST_META_SQL = """
+SELECT post_h_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_variants
+FROM (SELECT post_h_id, type, page_h_id, name_h_id, count(*) AS n FROM post_meta
+      WHERE post_h_id IS NOT NULL GROUP BY 1, 2, 3, 4)
+GROUP BY 1 HAVING count(*) > 1
+"""
+DUPLICATE_TEXT_ROWS_SQL = """
+SELECT h_id, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_messages
+FROM (SELECT h_id, message, count(*) AS n FROM comment_text WHERE h_id IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1 HAVING sum(n) > 1
+"""
+INVALID_POST_TYPES_SQL = """
+SELECT type, count(*) AS n_rows FROM post_records
+WHERE suffix(src_file, '.parquet') AND (type IS NULL OR type NOT IN ('v', 'p', 's', 'l'))
+GROUP BY 1
+"""
+FILE_LOAD_AUDIT_SQL = """
+SELECT f.src_file, f.taken, f.input_rows,
+       CAST(CASE WHEN f.taken THEN coalesce(r.n, 0) ELSE 0 END AS BIGINT) AS rejected, f.landed_at
+FROM (SELECT src_file, suffix(src_file, '.json') AS taken, count(*) AS input_rows, min(landed_at) AS landed_at
+      FROM thread_lines GROUP BY 1
+      UNION ALL
+      SELECT src_file, suffix(src_file, '.csv'), count(*), min(landed_at) FROM comment_texts GROUP BY 1
+      UNION ALL
+      SELECT src_file, suffix(src_file, '.parquet'), count(*), min(landed_at) FROM post_records GROUP BY 1) f
+LEFT JOIN (SELECT src_file, count(*) AS n FROM (
+             SELECT src_file FROM thread_rejects
+             UNION ALL
+             SELECT src_file FROM meta_rows WHERE length(type) > 5) GROUP BY 1) r
+  ON f.src_file = r.src_file
+"""
+LATE_ARRIVALS_SQL = """
+SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS late_nodes,
+       CAST(max(floor(date_diff('second', created_time, landed_at) / 86400)) AS BIGINT) AS max_lag_days
+FROM flat_nodes
+WHERE created_time <> TIMESTAMP '1970-01-16 00:51:52'
+  AND date_diff('second', created_time, landed_at) > 7 * 86400
+GROUP BY 1
+"""
+CASE_VARIANT_IDS_SQL = """
+SELECT folded_id, count(*) AS n_variants FROM (
+  SELECT DISTINCT id, translate(id, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded_id
+  FROM (SELECT comment_id AS id FROM tree UNION ALL SELECT h_id FROM comment_text) WHERE id IS NOT NULL)
+GROUP BY 1 HAVING count(*) >= 2
+"""
+SNAPSHOT_LIKE_GROWTH_SQL = """
+SELECT post_id, comment_id, count(*) AS n_snapshots,
+       CAST(max(like_count) FILTER (WHERE rl = 1) - max(like_count) FILTER (WHERE rf = 1) AS INTEGER) AS like_delta,
+       CAST(max(comment_count) FILTER (WHERE rl = 1) - max(comment_count) FILTER (WHERE rf = 1) AS INTEGER) AS reply_delta
+FROM (SELECT *,
+        row_number() OVER (PARTITION BY post_id, comment_id ORDER BY landed_at, src_file, line_no, ord) AS rf,
+        row_number() OVER (PARTITION BY post_id, comment_id
+                           ORDER BY landed_at DESC, src_file DESC, line_no DESC, ord DESC) AS rl
+      FROM flat_nodes)
+GROUP BY 1, 2 HAVING count(DISTINCT (like_count, comment_count)) > 1
+"""

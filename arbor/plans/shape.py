@@ -118,3 +118,62 @@ def longest_reply_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_subtree_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every comment, its direct replies and all replies beneath it."""
     return reply_subtree_sizes_of(Inputs(spark, data_dir).tree)
+
+
+# Reference SQL (DuckDB, appended to loaded_tables.sql).
+POST_THREAD_STATS_SQL = """
+SELECT post_id, CAST(sum(n) AS BIGINT) AS n_comments,
+       CAST(coalesce(sum(n) FILTER (WHERE depth = 1), 0) AS BIGINT) AS n_top_level,
+       CAST(max(depth) AS INTEGER) AS max_depth, max(n) AS widest_level
+FROM (SELECT post_id, depth, count(*) AS n FROM tree GROUP BY 1, 2) GROUP BY 1
+"""
+COMMENTS_PER_DEPTH_SQL = "SELECT depth, count(*) AS n_comments, avg(like_count) AS avg_likes FROM tree GROUP BY 1"
+REPLY_LATENCY_BY_DEPTH_SQL = """
+SELECT depth, count(*) AS n_pairs, avg(secs) AS avg_seconds, max(secs) AS max_seconds FROM (
+  SELECT c.depth, date_diff('second', p.created_time, c.created_time) AS secs
+  FROM tree c JOIN tree p ON c.post_id = p.post_id AND c.parent_id = p.comment_id
+  WHERE c.created_time <> TIMESTAMP '1970-01-16 00:51:52' AND p.created_time <> TIMESTAMP '1970-01-16 00:51:52'
+  UNION ALL
+  SELECT c.depth, date_diff('second', p.created_time, c.created_time)
+  FROM tree c JOIN posts p ON c.post_id = p.post_id
+  WHERE c.parent_id IS NULL
+    AND c.created_time <> TIMESTAMP '1970-01-16 00:51:52' AND p.created_time <> TIMESTAMP '1970-01-16 00:51:52')
+GROUP BY 1
+"""
+DECLARED_VS_ACTUAL_REPLIES_SQL = """
+SELECT * FROM (
+  SELECT p.post_id, NULL::VARCHAR AS comment_id, p.comment_count AS declared_replies,
+         (SELECT count(*) FROM tree t WHERE t.post_id = p.post_id AND t.parent_id IS NULL) AS actual_replies
+  FROM posts p
+  UNION ALL
+  SELECT c.post_id, c.comment_id, c.comment_count,
+         (SELECT count(*) FROM tree t WHERE t.post_id = c.post_id AND t.parent_id = c.comment_id)
+  FROM tree c)
+WHERE declared_replies <> actual_replies
+"""
+LONGEST_REPLY_CHAIN_SQL = """
+, levelled(post_id, comment_id, level) AS (
+  SELECT post_id, comment_id, 1 FROM tree WHERE parent_id IS NULL
+  UNION ALL
+  SELECT t.post_id, t.comment_id, l.level + 1
+  FROM tree t JOIN levelled l ON t.post_id = l.post_id AND t.parent_id = l.comment_id
+)
+SELECT post_id, CAST(level AS INTEGER) AS chain_length, comment_id AS deepest_comment FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY level DESC, comment_id ASC) AS rn FROM levelled)
+WHERE rn = 1
+"""
+REPLY_SUBTREE_SIZES_SQL = """
+, up(post_id, v, a) AS (
+  SELECT c.post_id, c.comment_id, c.parent_id
+  FROM tree c JOIN tree p ON c.post_id = p.post_id AND c.parent_id = p.comment_id
+  UNION
+  SELECT u.post_id, u.v, p.parent_id
+  FROM up u JOIN tree p ON u.post_id = p.post_id AND u.a = p.comment_id
+  JOIN tree g ON p.post_id = g.post_id AND p.parent_id = g.comment_id
+)
+SELECT t.post_id, t.comment_id,
+       (SELECT count(*) FROM tree c WHERE c.post_id = t.post_id AND c.parent_id = t.comment_id) AS direct_replies,
+       (SELECT count(*) FROM up u WHERE u.post_id = t.post_id AND u.a = t.comment_id AND u.v <> t.comment_id)
+         AS descendants
+FROM tree t
+"""

@@ -19,3 +19,11 @@ def flatten_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_thread_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skipped line and every skipped node (with its subtree) and why."""
     return Inputs(spark, data_dir).thread_rejects
+
+
+# Reference SQL (DuckDB, appended to loaded_tables.sql).
+FLATTEN_THREADS_SQL = """
+SELECT src_file, line_no, ord, post_id, comment_id, parent_id, depth, created_time, like_count, comment_count
+FROM flat_nodes
+"""
+REJECT_THREAD_LINES_SQL = "SELECT src_file, line_no, reason, node_h_id FROM thread_rejects"

@@ -44,3 +44,13 @@ def upsert_comment_snapshots(spark: SparkSession, data_dir: str, batch_unit: str
     for batch in batches:
         merge_snapshots(spark, location, nodes.where(F.col("batch") == F.lit(batch)))
     return snapshot_table(spark, location)
+
+
+# Reference SQL (DuckDB, appended to arbor/plans/loaded_tables.sql).
+UPSERT_COMMENT_SNAPSHOTS_SQL = """
+SELECT post_id, comment_id, created_time, like_count, comment_count, landed_at AS last_landed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id, comment_id
+                               ORDER BY landed_at DESC, src_file DESC, line_no DESC, ord DESC) AS rn
+  FROM flat_nodes)
+WHERE rn = 1
+"""
