@@ -6,17 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # CSV settings that keep text byte for byte: quotes doubled, no trimming,
-# quoted fields may span lines, an empty string stays distinct from NULL.
+# quoted fields may span lines.  NULL is written as an unquoted empty field
+# and an empty string as "", and the reader's null token is set to a value no
+# message takes, so the parser's own NULL (the unquoted empty field) is the
+# only way to get NULL back.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "quoteAll": "true",
 }
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "nullValue": "\u0000\u0001null\u0001\u0000"}
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -32,7 +34,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def convert(spark: SparkSession, src: str, src_format: str, dst: str, dst_format: str,

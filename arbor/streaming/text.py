@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arbor.plans.loads import comment_text_rows
 from arbor.schemas import COMMENT_TEXTS, TEXT_SUFFIX
-from arbor.sinks.convert import CSV_OPTIONS
+from arbor.sinks.convert import CSV_READ_OPTIONS
 
 
 def read_landed_texts(spark: SparkSession, landing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -23,8 +23,7 @@ def read_csv_files(spark: SparkSession, csv_dir: str) -> DataFrame:
 
     Only names ending in ``.csv`` are read; quoted fields may span lines.
     """
-    options = {k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"}
-    return (spark.readStream.schema("h_id STRING, message STRING").options(**options)
+    return (spark.readStream.schema("h_id STRING, message STRING").options(**CSV_READ_OPTIONS)
             .option("pathGlobFilter", f"*{TEXT_SUFFIX}").csv(csv_dir))
 
 
