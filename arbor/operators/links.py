@@ -30,28 +30,47 @@ def parent_edges(tree: DataFrame) -> DataFrame:
 
 
 def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(post_id, v, a) for every comment v and every distinct ancestor a != v."""
-    spark = tree.sparkSession
-    shared_dir(spark)
+    """(post_id, v, a) for every comment v and every distinct ancestor a != v.
+
+    Each round's state (known ancestor pairs, kind 0, and jump pointers,
+    kind 1) is one checkpointed table, so a round costs one write and one
+    small count job.
+    """
+    shared_dir(tree.sparkSession)
     edges = parent_edges(tree)
-    pairs = edges.select("post_id", "v", F.col("p").alias("a")).checkpoint()
-    jumps = edges.select("post_id", "v", F.col("p").alias("j")).checkpoint()
-    known = pairs.count()
+    state = (edges.select("post_id", "v", F.col("p").alias("x"), F.lit(0).alias("kind"))
+             .unionByName(edges.select("post_id", "v", F.col("p").alias("x"), F.lit(1).alias("kind"))))
+    state = _materialise(state)
+    known = None
     for _ in range(max_rounds):
-        if jumps.isEmpty():
-            break
+        pairs = state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
+        jumps = state.where(F.col("kind") == 1).select("post_id", "v", F.col("x").alias("j"))
         reach = pairs.select("post_id", F.col("v").alias("j"), "a")
-        grown = jumps.join(reach, ["post_id", "j"]).select("post_id", "v", "a")
-        new_pairs = pairs.unionByName(grown).where(F.col("v") != F.col("a")).distinct().checkpoint()
         onward = jumps.select("post_id", F.col("v").alias("j"), F.col("j").alias("j2"))
-        new_jumps = (jumps.join(onward, ["post_id", "j"])
-                     .select("post_id", "v", F.col("j2").alias("j")).checkpoint())
-        count = new_pairs.count()
-        pairs, jumps = new_pairs, new_jumps
-        if count == known:
+        grown = jumps.join(reach, ["post_id", "j"]).select("post_id", "v", "a")
+        new_pairs = pairs.unionByName(grown).where(F.col("v") != F.col("a")).distinct()
+        new_jumps = jumps.join(onward, ["post_id", "j"]).select("post_id", "v", F.col("j2").alias("j"))
+        state = _materialise(
+            new_pairs.select("post_id", "v", F.col("a").alias("x"), F.lit(0).alias("kind"))
+            .unionByName(new_jumps.select("post_id", "v", F.col("j").alias("x"), F.lit(1).alias("kind"))))
+        counts = {r["kind"]: r["n"] for r in state.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n_pairs, n_jumps = counts.get(0, 0), counts.get(1, 0)
+        if n_jumps == 0 or n_pairs == known:
             break
-        known = count
-    return pairs
+        known = n_pairs
+    return state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint one round's state to the shared folder, computing it once.
+
+    A reliable checkpoint recomputes an unpersisted input while writing it,
+    so the rows stay cached for the write and are released after.
+    """
+    df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out
 
 
 def levels(tree: DataFrame, pairs: DataFrame | None = None) -> DataFrame:

@@ -122,14 +122,21 @@ def rolling_7day_comments_per_page_of(tree: DataFrame, meta: DataFrame) -> DataF
 
 
 def top_liked_comments_per_page_of(tree: DataFrame, meta: DataFrame, k: int = 3) -> DataFrame:
+    """The k most liked comments per page, ties by post and comment id.
+
+    A page's top k is among the union of its posts' top k, so each post is cut
+    to k rows first (keyed by post, combined map-side), and only those rows
+    meet the page join; a post holding a third of all comments sends k rows.
+    row_number <= k plans as a WindowGroupLimit, which also limits each map
+    task's rows per key before the shuffle.
+    """
+    order = [F.desc("like_count"), F.asc("post_id"), F.asc("comment_id")]
+    per_post = (tree.select("post_id", "comment_id", "like_count")
+                .withColumn("r", F.row_number().over(Window.partitionBy("post_id").orderBy(*order)))
+                .where(F.col("r") <= k).drop("r"))
     pages = meta.where(F.col("page_h_id").isNotNull()).select("post_h_id", "page_h_id")
-    joined = tree.select("post_id", "comment_id", "like_count").join(
-        pages, F.col("post_id") == F.col("post_h_id"))
-    # row_number <= k plans as a WindowGroupLimit: each map task keeps only its
-    # top k per page before the shuffle, so a page with a third of all
-    # comments ships k rows per task.
-    ranked = Window.partitionBy("page_h_id").orderBy(
-        F.desc("like_count"), F.asc("post_id"), F.asc("comment_id"))
+    joined = per_post.join(pages, F.col("post_id") == F.col("post_h_id"))
+    ranked = Window.partitionBy("page_h_id").orderBy(*order)
     return (joined.withColumn("rank_in_page", F.row_number().over(ranked))
             .where(F.col("rank_in_page") <= k)
             .select("page_h_id", F.col("rank_in_page").cast("int"), "post_id", "comment_id", "like_count"))

@@ -32,6 +32,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in DEFAULT_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    # Thread lines reach hundreds of KB; keep Arrow batches to the walker
+    # well below the default 10,000 rows so a batch of long lines stays small.
+    if spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000") == "10000":
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
     shared_dir(spark)
     ship_package(spark)
     return spark

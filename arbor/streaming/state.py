@@ -69,9 +69,11 @@ class KeyedState:
         combined = self._best(current.unionByName(best_new.select(*columns)))
         # Materialise before overwriting: the result must not be read lazily
         # from the buckets it replaces.
-        merged = combined.withColumn("bucket", self._bucket()).checkpoint()
+        staged = combined.withColumn("bucket", self._bucket()).persist()
+        merged = staged.checkpoint()
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.location))
+        staged.unpersist()
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
