@@ -17,7 +17,7 @@ from arbor.operators.reduce import keep_first
 from arbor.schemas import MAX_TYPE_LENGTH, META_SUFFIX, TEXT_SUFFIX, THREAD_SUFFIX
 from arbor.session import configure, work_dir
 from arbor.sinks.tables import append_table, create_table
-from arbor.sources import raw
+from arbor.sources import files, raw
 
 
 def comment_text_rows(comment_texts: DataFrame, suffix: str = TEXT_SUFFIX) -> DataFrame:
@@ -100,18 +100,36 @@ def post_meta_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_all(spark: SparkSession, text_dir: str, info_dir: str | None = None,
-             meta_dir: str | None = None, location: str | None = None) -> DataFrame:
+             meta_dir: str | None = None, location: str | None = None,
+             from_files: bool = False) -> DataFrame:
     """Run the three independent loads and report rows appended per table.
 
     Each load commits on its own; a failure in one does not undo the others.
-    The three directories default to ``text_dir``.
+    With ``from_files`` the three directories hold landed CSV, JSON-lines and
+    Parquet files; otherwise each holds the raw-row tables.  The thread and
+    metadata directories default to ``text_dir``.
     """
     configure(spark)
     base = location or work_dir(spark, "tables")
+    info_dir, meta_dir = info_dir or text_dir, meta_dir or text_dir
+    if from_files:
+        readers = (files.read_text_files, files.read_thread_files, files.read_meta_files)
+    else:
+        readers = (raw.comment_texts, raw.thread_lines, raw.post_records)
+
+    def texts() -> DataFrame:
+        return readers[0](spark, text_dir)
+
+    def lines() -> DataFrame:
+        return readers[1](spark, info_dir)
+
+    def records() -> DataFrame:
+        return readers[2](spark, meta_dir)
+
     jobs = [
-        ("comment_text", lambda: comment_text_rows(raw.comment_texts(spark, text_dir))),
-        ("comment_info", lambda: comment_info_rows(walk_threads(raw.thread_lines(spark, info_dir or text_dir)))),
-        ("post_meta", lambda: post_meta_rows(raw.post_records(spark, meta_dir or text_dir))[0]),
+        ("comment_text", lambda: comment_text_rows(texts())),
+        ("comment_info", lambda: comment_info_rows(walk_threads(lines()))),
+        ("post_meta", lambda: post_meta_rows(records())[0]),
     ]
     counts = []
     errors = []
