@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arbor.operators.partitioning import materialise
 from arbor.session import shared_dir
 
 
@@ -40,7 +41,7 @@ def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = parent_edges(tree)
     state = (edges.select("post_id", "v", F.col("p").alias("x"), F.lit(0).alias("kind"))
              .unionByName(edges.select("post_id", "v", F.col("p").alias("x"), F.lit(1).alias("kind"))))
-    state = _materialise(state)
+    state = materialise(state)
     known = None
     for _ in range(max_rounds):
         pairs = state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
@@ -50,7 +51,7 @@ def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
         grown = jumps.join(reach, ["post_id", "j"]).select("post_id", "v", "a")
         new_pairs = pairs.unionByName(grown).where(F.col("v") != F.col("a")).distinct()
         new_jumps = jumps.join(onward, ["post_id", "j"]).select("post_id", "v", F.col("j2").alias("j"))
-        state = _materialise(
+        state = materialise(
             new_pairs.select("post_id", "v", F.col("a").alias("x"), F.lit(0).alias("kind"))
             .unionByName(new_jumps.select("post_id", "v", F.col("j").alias("x"), F.lit(1).alias("kind"))))
         counts = {r["kind"]: r["n"] for r in state.groupBy("kind").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -61,18 +62,6 @@ def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
     return state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Checkpoint one round's state to the shared folder, computing it once.
-
-    A reliable checkpoint recomputes an unpersisted input while writing it,
-    so the rows stay cached for the write and are released after.
-    """
-    df.persist()
-    out = df.checkpoint()
-    df.unpersist()
-    return out
-
-
 def levels(tree: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """(post_id, comment_id, level) for comments whose chain reaches a top-level comment.
 

@@ -18,3 +18,17 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= cores:
         return df
     return df.repartition(cores, *keys)
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder (``spark.checkpoint.dir``), computing it once.
+
+    A reliable checkpoint recomputes an unpersisted input while writing it,
+    so the rows stay cached during the write and are released after.  The
+    result reads from the checkpoint files: its lineage is cut, and a lost
+    executor costs a re-read, not a recomputation.
+    """
+    df.persist()
+    out = df.checkpoint()
+    df.unpersist()
+    return out

@@ -156,3 +156,6 @@ SELECT 'comment_text' AS table_name, count(*) AS rows_loaded FROM comment_text
 UNION ALL SELECT 'comment_info', count(*) FROM comment_info
 UNION ALL SELECT 'post_meta', count(*) FROM post_meta
 """
+POST_META_REJECTS_SQL = """
+SELECT src_file, row_no, type, post_h_id, 'type_too_long' AS reason FROM meta_rows WHERE length(type) > 5
+"""

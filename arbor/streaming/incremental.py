@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.operators.flatten import walk_threads
+from arbor.operators.partitioning import materialise
 from arbor.operators.reduce import keep_first
 from arbor.plans.loads import comment_text_rows, post_meta_rows
 from arbor.schemas import DEFAULT_TIME_SQL
@@ -65,11 +66,11 @@ def run_incremental(spark: SparkSession, data_dir: str, state_dir: str,
         if not done.where(F.col("run") == run).isEmpty():
             continue
         earlier = done.where(F.col("run") < run).select("src_file")
-        eligible = (files.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
-                    .join(earlier, "src_file", "left_anti").select("src_file").checkpoint())
+        eligible = materialise(files.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+                               .join(earlier, "src_file", "left_anti").select("src_file"))
 
         text_rows = comment_text_rows(texts.join(eligible, "src_file", "left_semi"))
-        info = _info_rows_with_files(walk_threads(lines.join(eligible, "src_file", "left_semi"))).checkpoint()
+        info = materialise(_info_rows_with_files(walk_threads(lines.join(eligible, "src_file", "left_semi"))))
         meta_in = records.join(eligible, "src_file", "left_semi")
         meta_rows, _ = post_meta_rows(meta_in)
 

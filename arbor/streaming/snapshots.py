@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbor.operators.partitioning import materialise
 from arbor.plans.context import Inputs
 from arbor.session import work_dir
 from arbor.streaming.state import KeyedState
@@ -34,12 +35,12 @@ def snapshot_table(spark: SparkSession, location: str) -> DataFrame:
         F.col("landed_at").alias("last_landed_at"))
 
 
-def upsert_comment_snapshots(spark: SparkSession, data_dir: str, batch_unit: str = "week") -> DataFrame:
-    """Merge the crawled nodes into the snapshot table one landing week at a time."""
+def upsert_comment_snapshots(spark: SparkSession, data_dir: str, batch_unit: str = "month") -> DataFrame:
+    """Merge the crawled nodes into the snapshot table one landing month at a time."""
     s = Inputs(spark, data_dir)
     location = work_dir(spark, "snapshots")
     nodes = s.nodes.withColumn("batch", F.date_trunc(batch_unit, F.col("landed_at").cast("timestamp")))
-    nodes = nodes.checkpoint()
+    nodes = materialise(nodes)
     batches = sorted(r["batch"] for r in nodes.select("batch").distinct().collect())
     for batch in batches:
         merge_snapshots(spark, location, nodes.where(F.col("batch") == F.lit(batch)))

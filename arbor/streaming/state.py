@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arbor.operators.partitioning import materialise
 from arbor.operators.reduce import keep_first, keep_last
 
 
@@ -69,11 +70,9 @@ class KeyedState:
         combined = self._best(current.unionByName(best_new.select(*columns)))
         # Materialise before overwriting: the result must not be read lazily
         # from the buckets it replaces.
-        staged = combined.withColumn("bucket", self._bucket()).persist()
-        merged = staged.checkpoint()
+        merged = materialise(combined.withColumn("bucket", self._bucket()))
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.location))
-        staged.unpersist()
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from arbor.functions.columns import is_default_time
 from arbor.operators.flatten import nodes_of, rejects_of, walk_threads
+from arbor.operators.partitioning import materialise
 from arbor.plans.activity import daily_comment_counts_of
 from arbor.plans.clean_reports import comment_engagement_by_type_of
 from arbor.schemas import DEFAULT_TIME_SQL, THREAD_LINES
@@ -109,7 +110,7 @@ def comment_tree_table(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def _write_result(df: DataFrame, location: str) -> None:
-    df.checkpoint().write.mode("overwrite").parquet(location)
+    materialise(df).write.mode("overwrite").parquet(location)
 
 
 def start_daily_comment_counts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,

@@ -14,6 +14,7 @@ def tuples(df):
 
 
 def test_comment_info_load(spark, golden_dir, scratch):
+    before = spark.table("comment_info").count() if spark.catalog.tableExists("comment_info") else 0
     rows = loads.load_comment_info(spark, golden_dir, location=f"{scratch}/ci")
     got = tuples(rows)
     assert len(got) == 13
@@ -22,7 +23,9 @@ def test_comment_info_load(spark, golden_dir, scratch):
     assert ("P1", "c6", DEFAULT_TIME, 0, 0) in got
     assert ("pg3", None, DEFAULT_TIME, 0, 0) in got
     assert not any(r[1] == "c4" for r in got)
-    assert spark.table("comment_info").count() == 13
+    assert spark.table("comment_info").count() - before == 13
+    loads.load_comment_info(spark, golden_dir, location=f"{scratch}/ci")
+    assert spark.table("comment_info").count() - before == 26
 
 
 def test_rejected_lines(spark, golden_dir):
