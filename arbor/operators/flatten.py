@@ -25,6 +25,7 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,11 +58,13 @@ def _wall_clock(text: str) -> str | None:
     m = _ISO.fullmatch(text)
     if m is None:
         return None
-    parts = [int(g) if g else 0 for g in m.groups()]
+    y, mo, d, h, mi, sec = m.groups()
+    h, mi, sec = h or "00", mi or "00", sec or "00"
     try:
-        return dt.datetime(*parts).strftime("%Y-%m-%d %H:%M:%S")
+        dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(sec))
     except ValueError:
         return None
+    return f"{y}-{mo}-{d} {h}:{mi}:{sec}"
 
 
 def _node_id(value) -> str | None:
@@ -78,27 +81,30 @@ def _count_ok(value) -> bool:
     return isinstance(value, int) and not isinstance(value, bool) and _INT_MIN <= value <= _INT_MAX
 
 
-def _check_node(node) -> tuple[str | None, str | None, list]:
-    """Return (reason or None, h_id, children) for one post or comment node."""
+def _check_node(node) -> tuple[str | None, str | None, list, str | None]:
+    """Return (reason or None, h_id, children, wall-clock time) for one post or comment node."""
     if not isinstance(node, dict):
-        return "missing_key", None, []
+        return "missing_key", None, [], None
     h_id = _node_id(node.get("h_id"))
     children = []
     comments = node.get("comments")
     if comments is not None:
         data = comments.get("data") if isinstance(comments, dict) else None
         if not isinstance(data, list):
-            return "missing_key", h_id, []
+            return "missing_key", h_id, [], None
         children = data
     if h_id is None:
-        return "missing_key", None, []
+        return "missing_key", None, [], None
     if not (_count_ok(node.get("up_likes")) and _count_ok(node.get("like_count"))
             and _count_ok(node.get("comment_count"))):
-        return "bad_type", h_id, []
+        return "bad_type", h_id, [], None
     raw_time = node.get("created_time")
-    if raw_time is not None and (not isinstance(raw_time, str) or _wall_clock(raw_time) is None):
-        return "bad_time", h_id, []
-    return None, h_id, children
+    wall = None
+    if raw_time is not None:
+        wall = _wall_clock(raw_time) if isinstance(raw_time, str) else None
+        if wall is None:
+            return "bad_time", h_id, [], None
+    return None, h_id, children, wall
 
 
 def walk_line(line: str | None):
@@ -128,7 +134,7 @@ def walk_line(line: str | None):
     stack = [(node, 0, None, None) for node in reversed(data)]
     while stack:
         node, depth, post_id, parent_id = stack.pop()
-        reason, h_id, children = _check_node(node)
+        reason, h_id, children, wall = _check_node(node)
         if reason is not None:
             yield ("reject", reason, h_id) + (None,) * 9
             continue
@@ -139,8 +145,7 @@ def walk_line(line: str | None):
             post_id = h_id
         yield (
             "post" if depth == 0 else "comment", None, h_id, order, post_id,
-            h_id if depth > 0 else None, parent_id, depth, raw_time,
-            _wall_clock(raw_time) if raw_time is not None else None, likes, replies,
+            h_id if depth > 0 else None, parent_id, depth, raw_time, wall, likes, replies,
         )
         order += 1
         child_parent = h_id if depth > 0 else None
@@ -154,19 +159,20 @@ _INT_COLUMNS = {"ord", "depth", "like_count", "comment_count"}
 
 def _walk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        src, nums, landed, rows = [], [], [], []
-        for f, n, t, line in zip(pdf["src_file"], pdf["line_no"], pdf["landed_at"], pdf["line"]):
+        source, rows = [], []
+        for i, line in enumerate(pdf["line"]):
             for row in walk_line(line):
-                src.append(f)
-                nums.append(n)
-                landed.append(t)
+                source.append(i)
                 rows.append(row)
         if not rows:
             continue
-        cols = list(zip(*rows))
-        out = {"src_file": pd.Series(src, dtype="object"), "line_no": pd.array(nums, dtype="Int64"),
-               "landed_at": pd.to_datetime(pd.Series(landed, dtype="object"))}
-        for name, values in zip(_COLUMNS, cols):
+        idx = np.asarray(source, dtype=np.int64)
+        out = {
+            "src_file": pd.Series(pdf["src_file"].to_numpy(dtype=object)[idx], dtype="object"),
+            "line_no": pd.array(pdf["line_no"].to_numpy()[idx], dtype="Int64"),
+            "landed_at": pd.Series(pdf["landed_at"].to_numpy()[idx]),
+        }
+        for name, values in zip(_COLUMNS, zip(*rows)):
             if name in _INT_COLUMNS:
                 out[name] = pd.array(list(values), dtype="Int32")
             else:
