@@ -1,6 +1,6 @@
 """Engagement reports over the clean comment tree: each comment counted once.
 
-They answer what the four source reports' column labels promise: top-level
+They answer what the four duplicate-counting reports' column labels promise: top-level
 comments are depth-1 replies, comment likes exclude post likes, lengths are
 in characters, and reply counts are real direct children.  Text and post
 metadata are first reduced to one row per id.

@@ -1,7 +1,7 @@
-"""The four engagement reports, computed exactly as the original SQL computes them.
+"""The four engagement reports over the loaded tables, duplicates included.
 
-They run over the loaded tables with all their duplicates: ids are not
-unique, and every join multiplies repeats on both sides.  Rather than
+They are defined as joins of the loaded tables with all their duplicates:
+ids are not unique, and every join multiplies repeats on both sides.  Rather than
 materialise those products, each report pre-aggregates every input on its
 join key and multiplies counts, which gives the same numbers with one small
 row per key in each shuffle.  Hot keys (a viral post holding a tenth of all
@@ -90,7 +90,7 @@ def top_replied_comments_of(comment_info: DataFrame, post_meta: DataFrame,
                             comment_text: DataFrame, k: int = 5) -> DataFrame:
     """Top k comments with declared replies, ranked by the self-join row count.
 
-    The original joins comment_info rows that have replies with post_meta,
+    The report joins comment_info rows that have replies with post_meta,
     comment_text and every comment_info row of the same comment id.  Each
     group (page name, post, comment, message) therefore holds a * m * t * n
     rows: a replied rows of the (post, comment), m meta rows of the (post,
@@ -143,7 +143,7 @@ def top_replied_comments(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     return top_replied_comments_of(s.comment_info, s.post_meta, s.comment_text, k)
 
 
-# Reference SQL (DuckDB, appended to loaded_tables.sql): the original joins, duplicates included.
+# Reference SQL (DuckDB, appended to loaded_tables.sql): the joins as defined, duplicates included.
 BUSIEST_COMMENT_DAY_SQL = """
 SELECT CAST(ci.created_time AS DATE) AS comment_date, count(ct.h_id) AS top_level_comments_count
 FROM comment_info ci JOIN comment_text ct ON ci.comment_id = ct.h_id
