@@ -53,6 +53,86 @@ def _reject_constant(name: str):
     raise ValueError(f"non-standard JSON constant {name}")
 
 
+# One JSON token after optional JSON white space: string, number, literal or punctuation.
+_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*")'
+    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
+    r"|(true|false|null)|([{}\[\]:,]))"
+)
+_LITERALS = {"true": True, "false": False, "null": None}
+
+
+def _loads_deep(text: str):
+    """Strict JSON parsing with an explicit stack, for documents nested too deeply
+    for the recursive decoder.  Raises ValueError on anything but one JSON value."""
+    pos, end = 0, len(text)
+    stack: list[list] = []
+    result, have_result = None, False
+
+    def next_token():
+        nonlocal pos
+        m = _TOKEN.match(text, pos)
+        if m is None:
+            raise ValueError(f"invalid JSON at {pos}")
+        pos = m.end()
+        return m
+
+    def emit(value):
+        nonlocal result, have_result
+        if not stack:
+            result, have_result = value, True
+        elif stack[-1][0] == "arr":
+            stack[-1][1].append(value)
+            stack[-1][2] = "after"
+        else:
+            stack[-1][1][stack[-1][3]] = value
+            stack[-1][2] = "after"
+
+    while not have_result:
+        m = next_token()
+        string, number, literal, punct = m.groups()
+        frame = stack[-1] if stack else None
+        if frame is not None and frame[0] == "obj" and frame[2] in ("key", "first"):
+            if punct == "}" and frame[2] == "first":
+                stack.pop()
+                emit(frame[1])
+                continue
+            if string is None:
+                raise ValueError("object key expected")
+            frame[3] = json.loads(string)
+            if next_token().group(4) != ":":
+                raise ValueError("':' expected")
+            frame[2] = "value"
+            continue
+        if frame is not None and frame[2] == "after":
+            if punct == ",":
+                frame[2] = "key" if frame[0] == "obj" else "value"
+                continue
+            if punct == ("}" if frame[0] == "obj" else "]"):
+                stack.pop()
+                emit(frame[1])
+                continue
+            raise ValueError("',' or end of container expected")
+        if string is not None:
+            emit(json.loads(string))
+        elif number is not None:
+            emit(float(number) if any(c in number for c in ".eE") else int(number))
+        elif literal is not None:
+            emit(_LITERALS[literal])
+        elif punct == "{":
+            stack.append(["obj", {}, "first", None])
+        elif punct == "[":
+            stack.append(["arr", [], "first_value"])
+        elif punct == "]" and frame is not None and frame[0] == "arr" and frame[2] == "first_value":
+            stack.pop()
+            emit(frame[1])
+        else:
+            raise ValueError(f"unexpected {punct!r}")
+    if text[pos:].strip(" \t\n\r"):
+        raise ValueError("extra data")
+    return result
+
+
 def _wall_clock(text: str) -> str | None:
     """'yyyy-MM-dd HH:mm:ss' for ISO-8601 text, fraction and offset dropped."""
     m = _ISO.fullmatch(text)
@@ -112,7 +192,12 @@ def walk_line(line: str | None):
     raw_time, wall_time, like_count, comment_count) for one thread line."""
     try:
         root = json.loads(line, parse_constant=_reject_constant) if line is not None else None
-    except (ValueError, RecursionError):
+    except RecursionError:
+        try:
+            root = _loads_deep(line)
+        except ValueError:
+            root = None
+    except ValueError:
         root = None
     if not isinstance(root, dict):
         yield ("reject", "malformed_line", None) + (None,) * 9

@@ -86,3 +86,39 @@ def test_depth_has_no_limit():
     out = rows(line)
     assert len(out) == depth + 2
     assert out[-1][2] == "leaf" and out[-1][7] == depth + 1
+
+
+def test_nesting_beyond_the_recursive_decoder():
+    depth = 20000
+    node = '{"h_id":"leaf"}'
+    for i in range(depth, 0, -1):
+        node = '{"h_id":"n%d","comments":{"data":[%s]}}' % (i, node)
+    line = '{"h_id":"pg","posts":{"data":[{"h_id":"p","comments":{"data":[%s]}}]}}' % node
+    out = rows(line)
+    assert len(out) == depth + 2 and out[-1][7] == depth + 1
+
+
+def test_deep_parser_agrees_with_json_module():
+    import json
+
+    from arbor.operators.flatten import _loads_deep
+
+    def strict(text):
+        def no_constants(name):
+            raise ValueError(name)
+        try:
+            return json.loads(text, parse_constant=no_constants)
+        except ValueError:
+            return "rejected"
+
+    def deep(text):
+        try:
+            return _loads_deep(text)
+        except ValueError:
+            return "rejected"
+
+    cases = ['{"a":1}', '{"a":[1,2,{"b":null}],"c":"x\\u00e9"}', "[]", "{}", '{"a":1} x', '{"a":NaN}',
+             "{'a':1}", '{"a":}', '{"a":1,}', "[1,]", '  {"a" : [ ] }  ', '{"a":1,"a":2}', '"s"',
+             "1.5e3", "-0", '{"a":"\x01"}', "", "   ", '{"a":true,"b":false}', "[[[]]]", '{"a"}']
+    for case in cases:
+        assert deep(case) == strict(case), case
