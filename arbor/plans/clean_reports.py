@@ -48,7 +48,7 @@ def top_pages_by_comment_length_of(tree: DataFrame, texts: DataFrame, meta: Data
     lengths = texts.select("h_id", char_length(F.col("message")).alias("chars"))
     per_post = (tree.join(lengths, tree.comment_id == lengths.h_id)
                 .groupBy("post_id")
-                .agg(F.count("chars").alias("n"), F.sum("chars").alias("total"), ))
+                .agg(F.count("chars").alias("n"), F.sum("chars").alias("total")))
     groups = (per_post.join(meta, per_post.post_id == meta.post_h_id)
               .groupBy("page_h_id", "name_h_id")
               .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from arbor.operators.flatten import walk_line
-from arbor.plans import loads, source_reports
+from arbor.plans import source_reports
 from arbor.plans.context import Inputs
 
 
