@@ -58,6 +58,14 @@ class KeyedState:
         pick = keep_last if self.latest else keep_first
         return pick(df, self.keys, self.order, payload)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the given keys (NULL keys match NULL keys)."""
+        probe = keys.select(*self.keys).distinct().withColumn("bucket", self._bucket())
+        touched = [r["bucket"] for r in probe.select("bucket").distinct().collect()]
+        current = self.read().withColumn("bucket", self._bucket()).where(F.col("bucket").isin(touched))
+        cond = [current[k].eqNullSafe(probe[k]) for k in self.keys] + [current["bucket"] == probe["bucket"]]
+        return current.join(probe, cond, "left_semi").drop("bucket")
+
     def merge(self, updates: DataFrame) -> None:
         """Fold a batch of rows into the state."""
         columns = list(dict.fromkeys(self.keys + self.order + self.payload))
@@ -77,3 +85,67 @@ class KeyedState:
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def _latest_version(spark: SparkSession, folder: str, before: int) -> str | None:
+    """Path of the newest ``batch=<id>`` sub-folder with id < ``before``, if any."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    ids = [i for i in ids if i < before]
+    return f"{folder}/batch={max(ids)}" if ids else None
+
+
+class DeltaResult:
+    """A small aggregate result kept up to date from the rows a batch replaces.
+
+    For every batch the job stores the state rows of the keys the batch
+    touches as they were before the merge (reused if the batch is replayed),
+    merges the state, and writes a new result version: the previous version
+    plus the contributions of the new rows minus those of the old ones.  Each
+    batch costs work in proportion to the keys it touches and the size of the
+    result, not of the state, and a replayed batch rewrites its own version
+    identically.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], measures: Sequence[str],
+                 contributions, schema: str):
+        self.spark = spark
+        self.folder = folder
+        self.keys = list(keys)
+        self.measures = list(measures)
+        self.contributions = contributions
+        self.schema = schema
+
+    def update(self, state: KeyedState, updates: DataFrame, batch_id: int) -> None:
+        updates = materialise(updates)
+        old_dir = f"{self.folder}/old/batch={batch_id}"
+        if not _exists(self.spark, f"{old_dir}/_SUCCESS"):
+            state.lookup(updates).write.mode("overwrite").parquet(old_dir)
+        old = self.spark.read.parquet(old_dir)
+        state.merge(updates)
+        new = state.lookup(updates)
+        previous = _latest_version(self.spark, f"{self.folder}/result", batch_id)
+        parts = [self._signed(self.contributions(new), 1), self._signed(self.contributions(old), -1)]
+        if previous is not None:
+            parts.append(self.spark.read.parquet(previous).select(*self.keys, *self.measures))
+        total = union_all(parts).groupBy(*self.keys).agg(
+            *[F.sum(m).cast("long").alias(m) for m in self.measures])
+        result = total.where(F.col(self.measures[0]) > 0)
+        result.write.mode("overwrite").parquet(f"{self.folder}/result/batch={batch_id}")
+
+    def _signed(self, df: DataFrame, sign: int) -> DataFrame:
+        return df.select(*self.keys, *[(F.col(m) * F.lit(sign)).alias(m) for m in self.measures])
+
+    def read(self) -> DataFrame:
+        latest = _latest_version(self.spark, f"{self.folder}/result", 1 << 62)
+        if latest is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(latest)

@@ -23,7 +23,7 @@ from arbor.operators.partitioning import materialise
 from arbor.plans.activity import daily_comment_counts_of
 from arbor.plans.clean_reports import comment_engagement_by_type_of
 from arbor.schemas import DEFAULT_TIME_SQL, THREAD_LINES
-from arbor.streaming.state import KeyedState
+from arbor.streaming.state import DeltaResult, KeyedState, _exists
 
 INFO_STATE_SCHEMA = (
     "post_id STRING, raw_time STRING, like_count INT, comment_count INT, landed_at TIMESTAMP_NTZ, "
@@ -77,7 +77,7 @@ def start_thread_ingest(spark: SparkSession, landing_dir: str, state_dir: str, c
     state = _info_state(spark, state_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        walked = walk_threads(batch)
+        walked = materialise(walk_threads(batch))
         rows = walked.where(F.col("kind").isin("post", "comment", "placeholder")).withColumn(
             "created_time", F.coalesce("created_time", F.expr(DEFAULT_TIME_SQL)))
         state.merge(rows)
@@ -98,10 +98,10 @@ def thread_rejects_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/rejects")
 
 
-def _fold_tree(state: KeyedState, batch: DataFrame) -> None:
+def _tree_updates(batch: DataFrame) -> DataFrame:
     nodes = nodes_of(walk_threads(batch)).where(F.col("comment_id").isNotNull())
-    state.merge(nodes.withColumn("neg_likes", -F.col("like_count").cast("long"))
-                .withColumn("neg_replies", -F.col("comment_count").cast("long")))
+    return (nodes.withColumn("neg_likes", -F.col("like_count").cast("long"))
+            .withColumn("neg_replies", -F.col("comment_count").cast("long")))
 
 
 def comment_tree_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -109,23 +109,37 @@ def comment_tree_table(spark: SparkSession, state_dir: str) -> DataFrame:
         "post_id", "comment_id", "parent_id", "depth", "created_time", "like_count", "comment_count")
 
 
-def _write_result(df: DataFrame, location: str) -> None:
-    materialise(df).write.mode("overwrite").parquet(location)
+DAILY_SCHEMA = "comment_date DATE, n_comments BIGINT, n_top_level BIGINT, likes BIGINT"
+ENGAGEMENT_SCHEMA = "post_type STRING, comment_count BIGINT, comment_up_likes BIGINT"
+
+
+def _daily_result(spark: SparkSession, state_dir: str) -> DeltaResult:
+    return DeltaResult(spark, f"{state_dir}/daily_comment_counts", ["comment_date"],
+                       ["n_comments", "n_top_level", "likes"], daily_comment_counts_of, DAILY_SCHEMA)
+
+
+def _engagement_result(spark: SparkSession, state_dir: str, meta_dir: str,
+                       cutoff: dt.date | str) -> DeltaResult:
+    def contributions(rows: DataFrame) -> DataFrame:
+        return comment_engagement_by_type_of(rows, spark.read.parquet(meta_dir), cutoff)
+
+    return DeltaResult(spark, f"{state_dir}/engagement_by_type", ["post_type"],
+                       ["comment_count", "comment_up_likes"], contributions, ENGAGEMENT_SCHEMA)
 
 
 def start_daily_comment_counts(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
                                available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep the clean comment tree and the daily comment counts over it up to date.
 
-    Late lines simply update the tree state; the stored result is rebuilt
-    from the state after every batch, so it always equals the batch report.
+    Late lines update the tree state like any other; the stored counts move
+    by the difference between the replaced and the new best snapshots, so a
+    batch costs work in proportion to the comments it touches.
     """
     state = _tree_state(spark, state_dir)
+    result = _daily_result(spark, state_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        _fold_tree(state, batch)
-        _write_result(daily_comment_counts_of(comment_tree_table(spark, state_dir)),
-                      f"{state_dir}/daily_comment_counts")
+        result.update(state, _tree_updates(batch), batch_id)
 
     return _run(read_landed_lines(spark, landing_dir, max_files), fold, checkpoint, available_now)
 
@@ -136,19 +150,22 @@ def start_engagement_by_type(spark: SparkSession, landing_dir: str, state_dir: s
     """Keep per-type comment engagement up to date, joined with post metadata loaded up front."""
     state = _tree_state(spark, state_dir)
     meta_dir = f"{state_dir}/post_meta"
-    meta.write.mode("overwrite").parquet(meta_dir)
+    if not _exists(spark, meta_dir):
+        meta.write.mode("overwrite").parquet(meta_dir)
+    result = _engagement_result(spark, state_dir, meta_dir, cutoff)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        _fold_tree(state, batch)
-        reduced = spark.read.parquet(meta_dir)
-        _write_result(comment_engagement_by_type_of(comment_tree_table(spark, state_dir), reduced, cutoff),
-                      f"{state_dir}/engagement_by_type")
+        result.update(state, _tree_updates(batch), batch_id)
 
     return _run(read_landed_lines(spark, landing_dir, max_files), fold, checkpoint, available_now)
 
 
 def read_result(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{state_dir}/{name}")
+    """The current stored result of a streaming aggregate ("daily_comment_counts" or
+    "engagement_by_type")."""
+    schema = DAILY_SCHEMA if name == "daily_comment_counts" else ENGAGEMENT_SCHEMA
+    keys = ["comment_date"] if name == "daily_comment_counts" else ["post_type"]
+    return DeltaResult(spark, f"{state_dir}/{name}", keys, [], None, schema).read()
 
 
 def start_windowed_comment_counts(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint: str,

@@ -92,3 +92,16 @@ def test_incremental_runs_survive_a_restart(spark, small_dir, scratch):
     texts = incremental.loaded_table(spark, state, "comment_text")
     assert texts.count() == sum(r.rows_loaded for r in progress if r.src_file.startswith("comment_text"))
     assert os.path.isdir(f"{state}/progress")
+
+
+def test_delta_result_survives_replayed_batches(spark, small_dir, scratch):
+    s = Inputs(spark, small_dir)
+    state = thread_stream._tree_state(spark, scratch)
+    result = thread_stream._daily_result(spark, scratch)
+    waves = file_waves(s.thread_lines, 3)
+    for batch_id, files in enumerate(waves):
+        batch = thread_stream._tree_updates(s.thread_lines.where(F.col("src_file").isin(files)))
+        result.update(state, batch, batch_id)
+        # the same batch again, as after a failure between the merge and the commit
+        result.update(state, batch, batch_id)
+    assert bag(result.read()) == bag(daily_comment_counts_of(s.tree))
