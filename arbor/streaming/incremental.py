@@ -102,3 +102,38 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files loaded by successive incremental runs, with their run cutoff and rows appended."""
     configure(spark)
     return run_incremental(spark, data_dir, work_dir(spark, "incremental"))
+
+
+def _cutoff_case(cutoffs: Sequence[dt.datetime]) -> str:
+    whens = " ".join(f"WHEN landed_at <= TIMESTAMP '{c:%Y-%m-%d %H:%M:%S}' THEN TIMESTAMP '{c:%Y-%m-%d %H:%M:%S}'"
+                     for c in sorted(cutoffs))
+    return f"CASE {whens} END"
+
+
+# Reference SQL (DuckDB, appended to arbor/plans/loaded_tables.sql): each file belongs to
+# the first run whose cutoff is at or after its landing; comment_info deduplicates per run.
+INGEST_INCREMENTAL_SQL = f"""
+, landed_files AS (
+  SELECT src_file, min(landed_at) AS landed_at FROM (
+    SELECT src_file, landed_at FROM thread_lines
+    UNION ALL SELECT src_file, landed_at FROM comment_texts
+    UNION ALL SELECT src_file, landed_at FROM post_records) GROUP BY 1
+), file_runs AS (
+  SELECT src_file, {_cutoff_case(DEFAULT_CUTOFFS)} AS run_cutoff FROM landed_files
+), run_info AS (
+  SELECT src_file FROM (
+    SELECT i.src_file, row_number() OVER (PARTITION BY r.run_cutoff, i.post_id, i.raw_time, i.like_count,
+                                                       i.comment_count
+                                          ORDER BY i.src_file, i.line_no, i.ord) AS rn
+    FROM info_rows i JOIN file_runs r ON i.src_file = r.src_file)
+  WHERE rn = 1
+), file_counts AS (
+  SELECT src_file, count(*) AS n FROM run_info GROUP BY 1
+  UNION ALL SELECT src_file, count(*) FROM comment_texts WHERE suffix(src_file, '.csv') GROUP BY 1
+  UNION ALL SELECT src_file, count(*) FROM meta_rows WHERE type IS NULL OR length(type) <= 5 GROUP BY 1
+)
+SELECT r.src_file, r.run_cutoff, CAST(coalesce(sum(c.n), 0) AS BIGINT) AS rows_loaded
+FROM file_runs r LEFT JOIN file_counts c ON r.src_file = c.src_file
+WHERE r.run_cutoff IS NOT NULL
+GROUP BY 1, 2
+"""
