@@ -62,20 +62,44 @@ def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
     return state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
 
 
-def levels(tree: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def levels(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(post_id, comment_id, level) for comments whose chain reaches a top-level comment.
 
     Level 1 is a comment without parent; otherwise its parent's level plus
     one.  Comments under a missing parent or on a cycle get no level.
+
+    List ranking by pointer jumping: every comment keeps a pointer to an
+    ancestor and its distance to it; each round replaces the pointer by the
+    ancestor's pointer and adds the distances, so a chain of depth D resolves
+    in about log2(D) rounds while the state stays one row per comment.  A
+    pointer that reaches a missing parent marks the comment dead; comments
+    still pointing after enough rounds for the largest post sit on or under a
+    cycle.
     """
-    pairs = pairs if pairs is not None else ancestor_pairs(tree)
-    roots = tree.where(F.col("parent_id").isNull()).select(
-        F.col("post_id").alias("r_post"), F.col("comment_id").alias("r_id"))
-    depth_of = pairs.groupBy("post_id", "v").agg(F.count(F.lit(1)).alias("n_anc"))
-    rooted = (pairs.join(roots, (pairs.post_id == roots.r_post) & (pairs.a == roots.r_id), "left_semi")
-              .select("post_id", "v").distinct())
-    below = (rooted.join(depth_of, ["post_id", "v"])
-             .select("post_id", F.col("v").alias("comment_id"), (F.col("n_anc") + 1).cast("int").alias("level")))
-    top = roots.select(F.col("r_post").alias("post_id"), F.col("r_id").alias("comment_id"),
-                       F.lit(1).alias("level"))
-    return top.unionByName(below)
+    nodes = tree.select("post_id", F.col("comment_id").alias("v"), F.col("parent_id").alias("p"))
+    present = tree.select(F.col("post_id").alias("e_post"), F.col("comment_id").alias("e_id"))
+    init = nodes.join(present, (F.col("post_id") == F.col("e_post")) & (F.col("p") == F.col("e_id")), "left")
+    state = materialise(init.select(
+        "post_id", "v",
+        F.when(F.col("e_id").isNotNull(), F.col("p")).alias("ptr"),
+        F.when(F.col("p").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
+        (F.col("p").isNotNull() & F.col("e_id").isNull()).alias("dead")))
+    largest = tree.groupBy("post_id").count().agg(F.max("count")).first()[0] or 1
+    rounds = min(max_rounds, int(largest).bit_length() + 1)
+    for _ in range(rounds):
+        active = state.where(F.col("ptr").isNotNull() & ~F.col("dead"))
+        if active.isEmpty():
+            break
+        target = state.select(F.col("post_id").alias("t_post"), F.col("v").alias("t"),
+                              F.col("ptr").alias("t_ptr"), F.col("d").alias("t_d"), F.col("dead").alias("t_dead"))
+        done = F.col("ptr").isNull() | F.col("dead")
+        # One left join per round (settled rows find no target): the state
+        # keeps a fixed number of partitions instead of growing by a union.
+        state = materialise(
+            state.join(target, (F.col("post_id") == F.col("t_post")) & (F.col("ptr") == F.col("t")), "left")
+            .select("post_id", "v",
+                    F.when(done, F.col("ptr")).otherwise(F.col("t_ptr")).alias("ptr"),
+                    F.when(done, F.col("d")).otherwise(F.col("d") + F.col("t_d")).alias("d"),
+                    F.when(done, F.col("dead")).otherwise(F.col("t_dead")).alias("dead")))
+    resolved = state.where(F.col("ptr").isNull() & ~F.col("dead"))
+    return resolved.select("post_id", F.col("v").alias("comment_id"), (F.col("d") + 1).cast("int").alias("level"))
