@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbor.llm import (labelled, near_duplicates, packing, quality, secret_scan, token_store, toxicity,
+from arbor.llm import (decontamination, labelled, line_dedup, near_duplicates, packing, quality, secret_scan, token_store, toxicity,
                        vector_duplicates)
 from arbor.llm.encoding import tokenizer_file
 from arbor.llm.storage import table
@@ -62,3 +62,17 @@ def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every vector among those of its label."""
     return vector_duplicates.near_duplicate_vectors(table(configure(spark), folder, "embeddings"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the numbers of the lines that repeat an earlier line of the corpus."""
+    docs = table(configure(spark), folder, "documents")
+    found = line_dedup.repeated_lines(docs).select("key.id", "lines")
+    return (docs.select("doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+            .select("doc_id", F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in every document."""
+    found = decontamination.leaked_items(table(configure(spark), folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.transform("leaks", lambda x: x["item"]).alias("item_ids"), "leaks")

@@ -207,3 +207,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     return docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(
         run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, score double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, with all their columns."""
+    at = docs.columns.index(text_col)
+
+    def run(batches):
+        classes, grammar = _Classes(model.learned), Grammar()
+        for part in batches:
+            x = np.array([model.features_of(t.as_py() or "", classes, grammar) for t in part.column(at)]).reshape(-1, 4)
+            yield part.filter(pa.array(model.probability(x) < least))
+
+    return docs.mapInArrow(run, docs.schema)
