@@ -1,14 +1,14 @@
 """Remove lines that repeat an earlier line of the corpus, word for word or nearly.
 
-An exact set-similarity join over the lines' distinct words.  The words of a
-line are ordered by rarity; two lines whose Jaccard similarity reaches 0.75
-then share a word among the first quarter of each, at places and with lengths
-that leave enough words to share.  A 64-bit signature of each line's words
-bounds the overlap from above, and what passes is compared word by word.
+An exact set-similarity join over the lines' tokens, which are runs of five
+words.  The tokens of a line are ordered by rarity; two lines whose Jaccard
+similarity reaches 0.75 then share a token among the first quarter of each, at
+places and with lengths that leave enough tokens to share.  What passes these
+filters is compared on all tokens.
 
-Everything is DataFrame expressions on arrays of word hashes.  Equal lines are
+Everything is DataFrame expressions on arrays of token hashes.  Equal lines are
 one class before any comparison.  Each class first meets only the earliest
-class that it shares a rare word with; classes that this leaves unresolved
+line that it shares a rare token with; classes that this leaves unresolved
 then meet all earlier ones.  So a large group of similar lines costs one
 comparison per line, not one per pair.
 """
@@ -21,78 +21,84 @@ from pyspark.sql import functions as F
 from arbor.llm.storage import saved
 
 SIMILARITY = 0.75
-# Words are counted in this many buckets; the counts go into the plan as one array.
+# Tokens are counted in this many buckets; the counts go into the plan as one array.
 BUCKETS = 1 << 16
+# Up to this many line numbers (8 MB) are sent to every task; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
-def _tokens(line: Column) -> Column:
-    """Sorted hashes of the distinct words of a line, separated by blanks and without regard to case."""
-    hashes = F.transform(F.split(F.lower(line), " "), lambda w: F.hash(w))
-    return F.sort_array(F.array_distinct(F.array_remove(hashes, F.hash(F.lit("")))))
+def _words(line: Column) -> Column:
+    """Hashes of a line's words, which blanks separate, without regard to case."""
+    return F.array_remove(F.transform(F.split(F.lower(line), " "), lambda w: F.hash(w)), F.hash(F.lit("")))
+
+
+def _tokens(words: Column) -> Column:
+    """Sorted distinct hashes of runs of five words; a shorter line is one token."""
+    runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 4, F.lit(0))),
+                       lambda w, i: F.hash(w, *[F.get(words, i + k) for k in range(1, 5)]))
+    return F.when(F.size(words) < 5, F.array(F.hash(words))).otherwise(F.sort_array(F.array_distinct(runs)))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """An array with the rank of each bucket of words by how often they occur in all lines."""
+    """An array with the rank of each bucket of tokens by how often they occur in all lines."""
     counted = lines.select(F.explode("tokens").alias("t")).groupBy(F.pmod("t", F.lit(BUCKETS)).alias("b")).count().collect()
     counts = dict(map(tuple, counted))
     order = {c: rank for rank, c in enumerate(sorted(set(counts.values())), 1)}
     return F.split(F.lit(",".join(str(order.get(counts.get(b), 0)) for b in range(BUCKETS))), ",").cast("array<int>")
 
 
-def _fits(a: str, b: str) -> Column:
-    """Length, positional and signature filters between the postings ``a`` and ``b`` of one word."""
-    n, m, i, j = F.col(f"{a}.n"), F.col(f"{b}.n"), F.col(f"{a}.place"), F.col(f"{b}.place")
-    only_a = F.bit_count(F.col(f"{a}.signature").bitwiseAND(F.bitwise_not(F.col(f"{b}.signature"))))
-    only_b = F.bit_count(F.col(f"{b}.signature").bitwiseAND(F.bitwise_not(F.col(f"{a}.signature"))))
-    most = F.least(n - only_a, m - only_b, F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1))
-    return (F.least(n, m) >= F.greatest(n, m) * SIMILARITY) & (most * (1 + SIMILARITY) >= (n + m) * SIMILARITY)
+def _pairs(late: DataFrame, early: DataFrame) -> DataFrame:
+    """(early, late) of postings of one token that pass the length and positional filters."""
+    joined = late.alias("late").join(early.alias("early"), "token").where("early.uid < late.uid")
+    n, m, i, j = (F.col(c) for c in ("early.n", "late.n", "early.place", "late.place"))
+    most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
+    fits = (F.least(n, m) >= F.greatest(n, m) * SIMILARITY) & (most * (1 + SIMILARITY) >= (n + m) * SIMILARITY)
+    return joined.where(fits).select(F.col("early.uid").alias("early"), F.col("late.uid").alias("late")).distinct()
 
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The pairs (early, late) whose word sets reach the threshold."""
+    """``uid`` of the late lines of ``pairs`` whose token sets reach the threshold."""
+    pairs = saved(pairs, "line-pairs")
+    needed = pairs.select(F.explode(F.array("early", "late")).alias("uid")).distinct()
+    if needed.count() <= BROADCAST_ROWS:
+        needed = F.broadcast(needed)
+    sets = saved(lines.select("uid", "tokens").join(needed, "uid", "left_semi"), "line-sets")
     for side in ("early", "late"):
-        pairs = pairs.join(lines.select(F.col("uid").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
+        pairs = pairs.join(sets.toDF(side, f"{side}_tokens"), side)
     shared = F.size(F.array_intersect("early_tokens", "late_tokens"))
     union = F.size("early_tokens") + F.size("late_tokens") - shared
-    return pairs.where(shared >= union * SIMILARITY).select("early", "late")
+    return saved(pairs.where(shared >= union * SIMILARITY).select(F.col("late").alias("uid")).distinct(), "resembling")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document that loses lines: key and ``lines``, their numbers from 0 in order.
 
     A line goes if an earlier one, in the order of the table's rows and of
-    their lines, has the same words or a Jaccard similarity of 0.75 or more.
+    their lines, has the same tokens or a Jaccard similarity of 0.75 or more.
     Lines without words stay.  ``key`` is a struct of the id and the text's
     hash, so rows that repeat both count as one document.
     """
     text = F.col(text_col).cast("string")
     lines = docs.select(_key(id_col, text).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
-    lines = lines.select("key", "line", _tokens(F.col("words")).alias("tokens")).where(F.size("tokens") > 0)
+    lines = lines.select("key", "line", _words(F.col("words")).alias("words")).where(F.size("words") > 0)
+    lines = lines.select("key", "line", _tokens(F.col("words")).alias("tokens"))
     lines = saved(lines.select("*", F.xxhash64("tokens").alias("class"), F.monotonically_increasing_id().alias("uid")), "lines")
     firsts = saved(lines.groupBy("class").agg(F.min("uid").alias("uid")), "line-classes")
-    rarity = _rarity(lines)
 
-    distinct = lines.select("uid", "tokens").join(firsts.select("uid"), "uid")
-    n = F.size("tokens")
+    rarity, n = _rarity(lines), F.size("tokens")
     ranked = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(BUCKETS))).cast("long"), 32)
                                       + F.pmod(t.cast("long"), F.lit(1 << 32))))
-    signature = F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(t, F.lit(64)))))
     prefix = F.slice(ranked, 1, n - F.ceil(n * SIMILARITY).cast("int") + 1)
-    postings = saved(distinct.select("uid", n.alias("n"), signature.alias("signature"), F.posexplode(prefix).alias("place", "token")), "postings")
-
-    leaders = postings.groupBy("token").agg(F.min(F.struct("uid", "n", "place", "signature")).alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
-    posting = F.struct("uid", "n", "place", "signature").alias("posting")
-    starred = (postings.select("token", posting).join(leaders, "token").where(F.col("first.uid") < F.col("posting.uid"))
-               .where(_fits("first", "posting")).select(F.col("first.uid").alias("early"), F.col("posting.uid").alias("late")).distinct())
-    resolved = saved(_similar(starred, lines).select(F.col("late").alias("uid")).distinct(), "resembling")
-    open_postings = postings.join(leaders.select("token"), "token", "left_semi").join(resolved, "uid", "left_anti")
-    rest = (open_postings.select("token", posting).join(postings.select("token", posting.alias("first")), "token")
-            .where(F.col("first.uid") < F.col("posting.uid")).where(_fits("first", "posting"))
-            .select(F.col("first.uid").alias("early"), F.col("posting.uid").alias("late")).distinct())
-    resembling = resolved.unionAll(_similar(rest, lines).select("late")).distinct().withColumn("near", F.lit(True))
-
-    judged = firsts.join(resembling, "uid", "left")
-    gone = lines.select("key", "line", "class", "uid").join(judged.withColumnRenamed("uid", "first"), "class").where("uid != first or near")
+    postings = lines.select("uid", n.alias("n"), F.posexplode(prefix).alias("place", "token"))
+    leaders = postings.groupBy("token").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
+    shared = saved(postings.join(leaders.select("token", "first"), "token").join(firsts.select("uid"), "uid", "left_semi"), "postings")
+
+    resembling = _similar(_pairs(shared, shared.where("uid = first")), lines)
+    late = _similar(_pairs(shared.join(resembling, "uid", "left_anti"), shared), lines)
+    near = resembling.unionAll(late).distinct().withColumn("near", F.lit(True))
+
+    judged = firsts.join(near, "uid", "left").withColumnRenamed("uid", "first")
+    gone = lines.select("key", "line", "class", "uid").join(judged, "class").where("uid != first or near")
     return gone.groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
