@@ -10,13 +10,17 @@ on their whole sets.
 
 A group of copies is never paired with itself.  Equal sets become one class.
 In a band's bucket every class is first compared with the bucket's smallest
-id, and what links up becomes one component; only classes of one bucket that
-still belong to different components are then compared with each other.  At
-the threshold, a pair shares none of the 32 bands with a chance of 5 in a million.
+id, and what links up becomes one component.  Classes of one bucket that still
+belong to different components are then compared: pair by pair in small
+buckets, and in large ones by holding those outside the largest component
+against all others in blocks, which gives links but no list of pairs.  At the
+threshold, a pair shares none of the 32 bands with a chance of 5 in a million.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,6 +35,9 @@ MANTISSA = 10
 PERCENT = 75
 # Members of one leader that a task compares before the leader's text goes to another task as well.
 MEMBERS = 500
+# Classes in a bucket above which it is compared in blocks, and the sizes of these blocks.
+LARGE_BUCKET = 32
+OUTSIDERS, BLOCK = 256, 1024
 
 _FACTORS = constants(REGISTERS, 41)
 _BANDS = constants(REGISTERS // ROWS, 43)
@@ -109,6 +116,71 @@ def _confirm(batches):
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
 
 
+def _shared_counts(own: np.ndarray, hashes: np.ndarray, owners: np.ndarray, n: int) -> np.ndarray:
+    """How many hashes of ``own`` each of ``n`` sets has; ``hashes`` is sorted and ``owners`` names the set of each."""
+    low = np.searchsorted(hashes, own)
+    counts = np.searchsorted(hashes, own, side="right") - low
+    at = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return np.bincount(owners[at], minlength=n)
+
+
+def _confirm_blocks(batches):
+    """Rows of a block come outsiders first; yields a link of each outsider to each component it is similar to."""
+    block, outsiders, table, done = None, [], None, set()
+    for part in batches:
+        for row, texts in chunks(part.column(4)):
+            hashes, ends = shingle_sets(texts)
+            keys, ids, components, outside = (part.column(k).slice(row, len(texts)).to_pylist() for k in range(4))
+            found = []
+            for i, key in enumerate(keys):
+                these = hashes[ends[i]:ends[i + 1]]
+                if key != block:
+                    block, outsiders, table, done = key, [], None, set()
+                if outside[i]:
+                    outsiders.append((ids[i], components[i], these.copy()))
+                    continue
+                if table is None:
+                    sets = [x[2] for x in outsiders]
+                    everything, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+                    order = np.argsort(everything, kind="stable")
+                    table = everything[order], owners[order], np.array([len(x) for x in sets])
+                shared = _shared_counts(these, table[0], table[1], len(outsiders))
+                for k in np.flatnonzero(100 * shared >= PERCENT * (table[2] + len(these) - shared)).tolist():
+                    other, component, _ = outsiders[k]
+                    if component != components[i] and (k, components[i]) not in done:
+                        done.add((k, components[i]))
+                        found.append((other, ids[i]))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], names=["a", "b"])
+
+
+def confirmed_in_blocks(texts: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Links between classes of different components that share a bucket.
+
+    ``labelled`` has band, id and component.  Components that share buckets
+    form a family; everyone outside a family's largest component is compared
+    with the whole family.
+    """
+    low = labelled.groupBy("band").agg(F.min("component").alias("low"))
+    ties = labelled.join(low, "band").where("component != low").select("component", "low").distinct()
+    families = connected_components(ties).toDF("component", "family")
+    members = (labelled.select("id", "component").distinct().join(families, "component", "left")
+               .withColumn("family", F.coalesce("family", "component")))
+    members = saved(members, "families")
+    sizes = (members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("family")
+             .agg(F.sum("n").alias("all"), F.max(F.struct("n", "component")).alias("largest"))
+             .select("family", F.col("largest.component").alias("largest"), F.ceil(F.col("all") / BLOCK).alias("blocks"),
+                     F.ceil((F.col("all") - F.col("largest.n")) / OUTSIDERS).alias("groups")))
+    placed = members.join(sizes, "family").withColumn("hash", F.xxhash64("id"))
+    steps = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    inside = placed.select("id", "component", "family", F.pmod("hash", "blocks").alias("block"), steps("groups").alias("group"), F.lit(False).alias("outside"))
+    outside = placed.where("component != largest").select(
+        "id", "component", "family", steps("blocks").alias("block"), F.pmod("hash", "groups").alias("group"), F.lit(True).alias("outside"))
+    key = F.concat_ws(".", "family", "block", "group").alias("key")
+    return (inside.unionAll(outside).join(texts, "id").select(key, "id", "component", "outside", "text")
+            .repartition("key").sortWithinPartitions("key", F.desc("outside")).mapInArrow(_confirm_blocks, "a long, b long"))
+
+
 def confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of ``pairs`` whose whole shingle sets are similar enough.
 
@@ -156,17 +228,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # What is left: classes that share a bucket but not a component.
     labelled = (postings.join(components, "id", "left")
                 .select("band", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low != high").select("band"))
+    mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
+             .where("low != high").select("band", (F.col("n") > LARGE_BUCKET).alias("large")))
     rest = saved(labelled.join(mixed, "band"), "mixed")
-    other = rest.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    pairs = (rest.withColumnRenamed("id", "a").join(other, "band").where("component < component_b")
+    small = rest.where("not large").drop("large")
+    other = small.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
+    pairs = (small.withColumnRenamed("id", "a").join(other, "band").where("component < component_b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = saved(candidates(pairs), "pairs")
-    if not pairs.isEmpty():
-        late = saved(confirmed(texts, pairs), "links")
-        if not late.isEmpty():
-            components = connected_components(links.unionAll(late))
+    late = [confirmed(texts, saved(candidates(pairs), "pairs"))]
+    large = rest.where("large").drop("large")
+    if not large.isEmpty():
+        late.append(confirmed_in_blocks(texts, large))
+    late = [saved(x, "links") for x in late]
+    if not all(x.isEmpty() for x in late):
+        components = connected_components(reduce(DataFrame.unionAll, late, links))
 
     named = classes.join(components.withColumnRenamed("id", "first"), "first", "left").select(
         "set_a", "set_b", F.coalesce("component", "first").alias("component"))
