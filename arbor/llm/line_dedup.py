@@ -18,13 +18,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arbor.llm.storage import saved
+from arbor.llm.storage import saved, small
 
 SIMILARITY = 0.75
 # Tokens are counted in this many buckets; the counts go into the plan as one array.
 BUCKETS = 1 << 16
-# Up to this many line numbers (8 MB) are sent to every task; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
 
 
 def _words(line: Column) -> Column:
@@ -59,10 +57,8 @@ def _pairs(late: DataFrame, early: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """``uid`` of the late lines of ``pairs`` whose token sets reach the threshold."""
     pairs = saved(pairs, "line-pairs")
-    needed = pairs.select(F.explode(F.array("early", "late")).alias("uid")).distinct()
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
-    sets = saved(lines.select("uid", "tokens").join(needed, "uid", "left_semi"), "line-sets")
+    needed = saved(pairs.select(F.explode(F.array("early", "late")).alias("uid")).distinct(), "line-numbers")
+    sets = saved(lines.select("uid", "tokens").join(small(needed), "uid", "left_semi"), "line-sets")
     for side in ("early", "late"):
         pairs = pairs.join(sets.toDF(side, f"{side}_tokens"), side)
     shared = F.size(F.array_intersect("early_tokens", "late_tokens"))
@@ -83,23 +79,24 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = lines.select("key", "line", _words(F.col("words")).alias("words")).where(F.size("words") > 0)
     lines = lines.select("key", "line", _tokens(F.col("words")).alias("tokens"))
     lines = saved(lines.select("*", F.xxhash64("tokens").alias("class"), F.monotonically_increasing_id().alias("uid")), "lines")
-    firsts = saved(lines.groupBy("class").agg(F.min("uid").alias("uid")), "line-classes")
+    firsts = lines.groupBy("class").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = saved(lines.select("class", "uid").join(firsts, "class").where("uid != first").select("uid"), "copied-lines")
 
     rarity, n = _rarity(lines), F.size("tokens")
     ranked = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(BUCKETS))).cast("long"), 32)
                                       + F.pmod(t.cast("long"), F.lit(1 << 32))))
     prefix = F.slice(ranked, 1, n - F.ceil(n * SIMILARITY).cast("int") + 1)
-    postings = lines.select("uid", n.alias("n"), F.posexplode(prefix).alias("place", "token"))
+    distinct = lines.join(small(copies), "uid", "left_anti")
+    # Both sides of the next join read this one shuffle.
+    postings = distinct.select("uid", n.alias("n"), F.posexplode(prefix).alias("place", "token")).repartition("token")
     leaders = postings.groupBy("token").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
-    shared = saved(postings.join(leaders.select("token", "first"), "token").join(firsts.select("uid"), "uid", "left_semi"), "postings")
+    shared = saved(postings.join(leaders.select("token", "first"), "token"), "postings")
 
     resembling = _similar(_pairs(shared, shared.where("uid = first")), lines)
     late = _similar(_pairs(shared.join(resembling, "uid", "left_anti"), shared), lines)
-    near = resembling.unionAll(late).distinct().withColumn("near", F.lit(True))
-
-    judged = firsts.join(near, "uid", "left").withColumnRenamed("uid", "first")
-    gone = lines.select("key", "line", "class", "uid").join(judged, "class").where("uid != first or near")
-    return gone.groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    gone = saved(copies.unionAll(resembling).unionAll(late), "repeated-lines")
+    return (lines.select("key", "line", "uid").join(small(gone), "uid", "left_semi")
+            .groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("lines")))
 
 
 def _key(id_col: str, text: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbor.llm.components import connected_components
-from arbor.llm.storage import saved
+from arbor.llm.storage import saved, small
 from arbor.llm.words import chunks, constants, mix, shingle_sets
 
 REGISTERS, ROWS = 128, 4
@@ -177,7 +177,8 @@ def confirmed_in_blocks(texts: DataFrame, labelled: DataFrame) -> DataFrame:
     outside = placed.where("component != largest").select(
         "id", "component", "family", steps("blocks").alias("block"), F.pmod("hash", "groups").alias("group"), F.lit(True).alias("outside"))
     key = F.concat_ws(".", "family", "block", "group").alias("key")
-    return (inside.unionAll(outside).join(texts, "id").select(key, "id", "component", "outside", "text")
+    sent = small(saved(inside.unionAll(outside), "blocks"))
+    return (texts.join(sent, "id").select(key, "id", "component", "outside", "text")
             .repartition("key").sortWithinPartitions("key", F.desc("outside")).mapInArrow(_confirm_blocks, "a long, b long"))
 
 
@@ -189,7 +190,8 @@ def confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     sizes = pairs.groupBy("a").agg((F.count(F.lit(1)) / MEMBERS).cast("long").alias("last"))
     members = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("last") + 1).alias("part"))
     leaders = sizes.select("a", F.col("a").alias("b"), F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("part"))
-    return (members.unionAll(leaders).join(texts.withColumnRenamed("id", "b"), "b")
+    sent = small(saved(members.unionAll(leaders), "members"))
+    return (texts.withColumnRenamed("id", "b").join(sent, "b")
             .repartition("a", "part").sortWithinPartitions("a", "part", F.col("a") != F.col("b"))
             .select("a", "b", "text").mapInArrow(_confirm, "a long, b long"))
 
@@ -216,24 +218,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def candidates(pairs: DataFrame) -> DataFrame:
         cells = sketches.where("n_shingles > 0").select("id", "registers", "n_shingles")
+        pairs = saved(pairs, "candidates")
+        ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+        cells = saved(cells.join(small(ids), "id", "left_semi"), "candidate-sketches")
         for side in "ab":
             pairs = pairs.join(cells.toDF(side, f"cells_{side}", f"n_{side}"), side)
         return pairs.select("a", "b", "cells_a", "cells_b", "n_a", "n_b").mapInArrow(_may_match, "a long, b long")
 
     buckets = postings.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = postings.join(buckets, "band").where("id != a").select("a", F.col("id").alias("b")).distinct()
+    stars = postings.join(small(saved(buckets, "buckets")), "band").where("id != a").select("a", F.col("id").alias("b")).distinct()
     links = saved(confirmed(texts, saved(candidates(stars), "stars")), "links")
     components = connected_components(links)
 
     # What is left: classes that share a bucket but not a component.
-    labelled = (postings.join(components, "id", "left")
+    labelled = (postings.join(small(components), "id", "left")
                 .select("band", "id", F.coalesce("component", "id").alias("component")))
     mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n"))
              .where("low != high").select("band", (F.col("n") > LARGE_BUCKET).alias("large")))
-    rest = saved(labelled.join(mixed, "band"), "mixed")
-    small = rest.where("not large").drop("large")
-    other = small.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
-    pairs = (small.withColumnRenamed("id", "a").join(other, "band").where("component < component_b")
+    rest = saved(labelled.join(small(saved(mixed, "mixed-bands")), "band"), "mixed")
+    few = rest.where("not large").drop("large")
+    other = few.select("band", F.col("id").alias("b"), F.col("component").alias("component_b"))
+    pairs = (few.withColumnRenamed("id", "a").join(other, "band").where("component < component_b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     late = [confirmed(texts, saved(candidates(pairs), "pairs"))]
     large = rest.where("large").drop("large")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arbor.session import work_dir
 
+# Rows of a few numbers that may be sent to every task: some 25 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return it read back.
@@ -18,6 +22,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(rows: DataFrame) -> DataFrame:
+    """``rows``, a stored table of a few numbers each, marked for broadcast if there are few enough.
+
+    A join with a longer table shuffles both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
