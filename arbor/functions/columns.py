@@ -11,10 +11,10 @@ from arbor.schemas import DEFAULT_TIME_SQL, NULL_TOKENS
 # 'Z' or numeric offset.  Group 1 is the date and group 2 the wall-clock time.
 ISO_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(?:[.][0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+    r"(?:[.][0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
 # Month-first date with hours and minutes, e.g. 01/10/2018 08:00.
-US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})$"
+US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
 
 
 def default_time() -> Column:
@@ -79,6 +79,6 @@ def exact_avg4(total: Column, n: Column) -> Column:
     """
     big_total = total.cast("decimal(38,0)")
     big_n = n.cast("decimal(38,0)")
-    units = F.floor((big_total * F.lit(20000) + big_n) / (big_n * F.lit(2)))
+    units = F.call_function("div", big_total * F.lit(20000) + big_n, big_n * F.lit(2))
     value = units.cast("decimal(38,0)") * F.lit(0.0001).cast("decimal(4,4)")
     return F.when(n > 0, value.cast("decimal(24,4)"))

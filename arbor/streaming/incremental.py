@@ -24,10 +24,6 @@ from arbor.session import configure, work_dir
 from arbor.sources import raw
 from arbor.streaming.state import _exists
 
-# Month starts spanning the crawl's landing period.
-DEFAULT_CUTOFFS = [dt.datetime(2017, 12, 1), dt.datetime(2018, 1, 1), dt.datetime(2018, 2, 1),
-                   dt.datetime(2018, 3, 1), dt.datetime(2018, 4, 1), dt.datetime(2018, 5, 1)]
-
 PROGRESS_SCHEMA = "src_file STRING, run_cutoff TIMESTAMP_NTZ, rows_loaded BIGINT, run INT"
 
 
@@ -50,9 +46,19 @@ def progress(spark: SparkSession, state_dir: str) -> DataFrame:
     return spark.read.schema(PROGRESS_SCHEMA).parquet(location)
 
 
+def month_cutoffs(files: DataFrame) -> list[dt.datetime]:
+    """The first month start at or after each file's landing, so that every file falls into a run."""
+    month = F.date_trunc("month", F.expr("landed_at - INTERVAL 1 MICROSECOND")) + F.expr("INTERVAL 1 MONTH")
+    return sorted(r[0] for r in files.select(month.cast("timestamp_ntz")).distinct().collect() if r[0])
+
+
 def run_incremental(spark: SparkSession, data_dir: str, state_dir: str,
-                    cutoffs: Sequence[dt.datetime] = DEFAULT_CUTOFFS) -> DataFrame:
-    """Run (or resume) the incremental loads for ascending ``cutoffs``; returns the progress table."""
+                    cutoffs: Sequence[dt.datetime] | None = None) -> DataFrame:
+    """Run the incremental loads for ascending ``cutoffs`` (default: by month) and return the progress table.
+
+    A run loads every file that landed by its cutoff and that no finished run
+    has loaded; cutoffs of finished runs are passed over.
+    """
     configure(spark)
     texts = raw.comment_texts(spark, data_dir)
     lines = raw.thread_lines(spark, data_dir)
@@ -61,11 +67,12 @@ def run_incremental(spark: SparkSession, data_dir: str, state_dir: str,
              .unionByName(lines.select("src_file", "landed_at"))
              .unionByName(records.select("src_file", "landed_at"))
              .groupBy("src_file").agg(F.min("landed_at").alias("landed_at")))
-    for run, cutoff in enumerate(sorted(cutoffs)):
+    for cutoff in sorted(month_cutoffs(files) if cutoffs is None else cutoffs):
         done = progress(spark, state_dir)
-        if not done.where(F.col("run") == run).isEmpty():
+        if not done.where(F.col("run_cutoff") == F.lit(cutoff).cast("timestamp_ntz")).isEmpty():
             continue
-        earlier = done.where(F.col("run") < run).select("src_file")
+        run = (done.agg(F.max("run")).first()[0] or 0) + 1
+        earlier = done.select("src_file")
         eligible = materialise(files.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
                                .join(earlier, "src_file", "left_anti").select("src_file"))
 
@@ -104,22 +111,14 @@ def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_incremental(spark, data_dir, work_dir(spark, "incremental"))
 
 
-def _cutoff_case(cutoffs: Sequence[dt.datetime]) -> str:
-    whens = " ".join(f"WHEN landed_at <= TIMESTAMP '{c:%Y-%m-%d %H:%M:%S}' THEN TIMESTAMP '{c:%Y-%m-%d %H:%M:%S}'"
-                     for c in sorted(cutoffs))
-    return f"CASE {whens} END"
-
-
-# Reference SQL (DuckDB, appended to arbor/plans/loaded_tables.sql): each file belongs to
-# the first run whose cutoff is at or after its landing; comment_info deduplicates per run.
-INGEST_INCREMENTAL_SQL = f"""
+INGEST_INCREMENTAL_SQL = """
 , landed_files AS (
   SELECT src_file, min(landed_at) AS landed_at FROM (
     SELECT src_file, landed_at FROM thread_lines
     UNION ALL SELECT src_file, landed_at FROM comment_texts
     UNION ALL SELECT src_file, landed_at FROM post_records) GROUP BY 1
 ), file_runs AS (
-  SELECT src_file, {_cutoff_case(DEFAULT_CUTOFFS)} AS run_cutoff FROM landed_files
+  SELECT src_file, date_trunc('month', landed_at - INTERVAL 1 MICROSECOND) + INTERVAL 1 MONTH AS run_cutoff FROM landed_files
 ), run_info AS (
   SELECT src_file FROM (
     SELECT i.src_file, row_number() OVER (PARTITION BY r.run_cutoff, i.post_id, i.raw_time, i.like_count,

@@ -105,3 +105,11 @@ def test_delta_result_survives_replayed_batches(spark, small_dir, scratch):
         # the same batch again, as after a failure between the merge and the commit
         result.update(state, batch, batch_id)
     assert bag(result.read()) == bag(daily_comment_counts_of(s.tree))
+
+
+def test_runs_with_one_new_cutoff_each_load_what_one_call_loads(spark, small_dir, scratch):
+    cutoffs = [dt.datetime(2018, 1, 1), dt.datetime(2018, 3, 1)]
+    for cutoff in cutoffs:
+        apart = incremental.run_incremental(spark, small_dir, f"{scratch}/apart", [cutoff])
+    together = incremental.run_incremental(spark, small_dir, f"{scratch}/together", cutoffs)
+    assert sorted(apart.collect()) == sorted(together.collect())
