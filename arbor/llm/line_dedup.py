@@ -3,8 +3,9 @@
 An exact set-similarity join over the lines' tokens, which are runs of five
 words.  The tokens of a line are ordered by rarity; two lines whose Jaccard
 similarity reaches 0.75 then share a token among the first quarter of each, at
-places and with lengths that leave enough tokens to share.  What passes these
-filters is compared on all tokens.
+places and with lengths that leave enough tokens to share.  A signature of each
+line bounds how many tokens two lines can share.  What passes these filters is
+compared on all tokens.
 
 Everything is DataFrame expressions on arrays of token hashes.  Equal lines are
 one class before any comparison.  Each class first meets only the earliest
@@ -15,6 +16,9 @@ comparison per line, not one per pair.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,34 +27,60 @@ from arbor.llm.storage import saved, small
 SIMILARITY = 0.75
 # Tokens are counted in this many buckets; the counts go into the plan as one array.
 BUCKETS = 1 << 16
+SIGNATURE = 4  # 64-bit numbers, a power of two
+
 
+def _plain(line: Column) -> Column:
+    """A line in lower case with one blank between its words."""
+    spaced = reduce(or_, (F.contains(line, F.lit(blank)) for blank in ("  ", "\t", "\r", "\v", "\f")))
+    spaced = spaced | F.startswith(line, F.lit(" ")) | F.endswith(line, F.lit(" "))
+    return F.lower(F.when(spaced, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line))
 
-def _words(line: Column) -> Column:
-    """Hashes of a line's words, which blanks separate, without regard to case."""
-    return F.array_remove(F.transform(F.split(F.lower(line), " "), lambda w: F.hash(w)), F.hash(F.lit("")))
 
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """``plain`` replaced by ``tokens``, distinct hashes of runs of five words; a shorter line is one token.
 
-def _tokens(words: Column) -> Column:
-    """Sorted distinct hashes of runs of five words; a shorter line is one token."""
-    runs = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 4, F.lit(0))),
-                       lambda w, i: F.hash(w, *[F.get(words, i + k) for k in range(1, 5)]))
-    return F.when(F.size(words) < 5, F.array(F.hash(words))).otherwise(F.sort_array(F.array_distinct(runs)))
+    Each step is a projection of its own, so that none is worked out twice.
+    """
+    runs = F.regexp_extract_all("plain", F.lit(r"(?<!\S)(?=(\S++(?: \S++){4}))"), 1)
+    lines = lines.withColumn("runs", runs).withColumn("class", F.xxhash64("plain"))
+    lines = lines.withColumn("hashes", F.transform("runs", lambda run: F.hash(run)))
+    tokens = F.when(F.size("hashes") > 0, F.array_distinct("hashes")).otherwise(F.array(F.hash("plain")))
+    return lines.withColumn("tokens", tokens).drop("plain", "runs", "hashes")
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """An array with the rank of each bucket of tokens by how often they occur in all lines."""
-    counted = lines.select(F.explode("tokens").alias("t")).groupBy(F.pmod("t", F.lit(BUCKETS)).alias("b")).count().collect()
+def _by_rarity(lines: DataFrame) -> Column:
+    """The tokens of a line, those first whose bucket occurs least in all lines; equal tokens stay equal."""
+    counted = lines.select(F.explode("tokens").alias("t")).groupBy(F.col("t").bitwiseAND(BUCKETS - 1).alias("b")).count().collect()
     counts = dict(map(tuple, counted))
-    order = {c: rank for rank, c in enumerate(sorted(set(counts.values())), 1)}
-    return F.split(F.lit(",".join(str(order.get(counts.get(b), 0)) for b in range(BUCKETS))), ",").cast("array<int>")
+    order = {c: rank << 33 for rank, c in enumerate(sorted(set(counts.values())), 1)}
+    ranks = F.split(F.lit(",".join(str(order.get(counts.get(b), 0)) for b in range(BUCKETS))), ",").cast("array<long>")
+    return F.sort_array(F.transform("tokens", lambda t: F.coalesce(F.get(ranks, t.bitwiseAND(BUCKETS - 1)) + t, F.lit(0))))
+
+
+def _signatures(lines: DataFrame) -> DataFrame:
+    """``uid`` and the parity of its tokens in each of 64 x SIGNATURE buckets.
+
+    Tokens that two lines share cancel out, so their signatures differ in at
+    most as many bits as there are tokens that only one of them has.
+    """
+    def parity(k: int) -> Column:
+        def flip(bits: Column, token: Column) -> Column:
+            here = F.shiftright(token, 6).bitwiseAND(SIGNATURE - 1) == k
+            return F.when(here, bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63)))).otherwise(bits)
+        return F.aggregate("tokens", F.lit(0).cast("long"), flip)
+
+    return lines.select("uid", *[parity(k).alias(f"bits{k}") for k in range(SIGNATURE)])
 
 
 def _pairs(late: DataFrame, early: DataFrame) -> DataFrame:
-    """(early, late) of postings of one token that pass the length and positional filters."""
+    """(early, late) of postings of one token that pass the length, positional and signature filters."""
     joined = late.alias("late").join(early.alias("early"), "token").where("early.uid < late.uid")
     n, m, i, j = (F.col(c) for c in ("early.n", "late.n", "early.place", "late.place"))
     most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
-    fits = (F.least(n, m) >= F.greatest(n, m) * SIMILARITY) & (most * (1 + SIMILARITY) >= (n + m) * SIMILARITY)
+    differing = reduce(add, (F.bit_count(F.col(f"early.bits{k}").bitwiseXOR(F.col(f"late.bits{k}"))) for k in range(SIGNATURE)))
+    fits = ((F.least(n, m) >= F.greatest(n, m) * SIMILARITY) & (most * (1 + SIMILARITY) >= (n + m) * SIMILARITY)
+            & (differing * (1 + SIMILARITY) <= (n + m) * (1 - SIMILARITY)))
     return joined.where(fits).select(F.col("early.uid").alias("early"), F.col("late.uid").alias("late")).distinct()
 
 
@@ -76,21 +106,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.col(text_col).cast("string")
     lines = docs.select(_key(id_col, text).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
-    lines = lines.select("key", "line", _words(F.col("words")).alias("words")).where(F.size("words") > 0)
-    lines = lines.select("key", "line", _tokens(F.col("words")).alias("tokens"))
-    lines = saved(lines.select("*", F.xxhash64("tokens").alias("class"), F.monotonically_increasing_id().alias("uid")), "lines")
+    lines = lines.where(F.col("words").rlike(r"\S")).select("key", "line", _plain(F.col("words")).alias("plain"))
+    lines = saved(_with_tokens(lines).withColumn("uid", F.monotonically_increasing_id()), "lines")
     firsts = lines.groupBy("class").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = saved(lines.select("class", "uid").join(firsts, "class").where("uid != first").select("uid"), "copied-lines")
 
-    rarity, n = _rarity(lines), F.size("tokens")
-    ranked = F.sort_array(F.transform("tokens", lambda t: F.shiftleft(F.get(rarity, F.pmod(t, F.lit(BUCKETS))).cast("long"), 32)
-                                      + F.pmod(t.cast("long"), F.lit(1 << 32))))
-    prefix = F.slice(ranked, 1, n - F.ceil(n * SIMILARITY).cast("int") + 1)
+    n = F.size("tokens")
+    prefix = F.slice(_by_rarity(lines), 1, n - F.ceil(n * SIMILARITY).cast("int") + 1)
     distinct = lines.join(small(copies), "uid", "left_anti")
     # Both sides of the next join read this one shuffle.
     postings = distinct.select("uid", n.alias("n"), F.posexplode(prefix).alias("place", "token")).repartition("token")
     leaders = postings.groupBy("token").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
     shared = saved(postings.join(leaders.select("token", "first"), "token"), "postings")
+    sharing = saved(shared.select("uid").distinct(), "sharing-lines")
+    signatures = saved(_signatures(lines.join(small(sharing), "uid", "left_semi")), "signatures")
+    shared = shared.join(small(signatures), "uid")
 
     resembling = _similar(_pairs(shared, shared.where("uid = first")), lines)
     late = _similar(_pairs(shared.join(resembling, "uid", "left_anti"), shared), lines)
