@@ -114,10 +114,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     n = F.size("tokens")
     prefix = F.slice(_by_rarity(lines), 1, n - F.ceil(n * SIMILARITY).cast("int") + 1)
     distinct = lines.join(small(copies), "uid", "left_anti")
-    # Both sides of the next join read this one shuffle.
+    # Both sides of the next join read this one shuffle, so both must use all its columns.
     postings = distinct.select("uid", n.alias("n"), F.posexplode(prefix).alias("place", "token")).repartition("token")
-    leaders = postings.groupBy("token").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("sharing")).where("sharing > 1")
-    shared = saved(postings.join(leaders.select("token", "first"), "token"), "postings")
+    leaders = postings.groupBy("token").agg(F.min(F.struct("uid", "n", "place")).alias("first"), F.count(F.lit(1)).alias("sharing"))
+    leaders = leaders.where("sharing > 1").select("token", F.col("first.uid").alias("first"))
+    shared = saved(postings.join(leaders, "token"), "postings")
     sharing = saved(shared.select("uid").distinct(), "sharing-lines")
     signatures = saved(_signatures(lines.join(small(sharing), "uid", "left_semi")), "signatures")
     shared = shared.join(small(signatures), "uid")
