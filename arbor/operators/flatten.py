@@ -39,13 +39,15 @@ WALK_SCHEMA = (
     "depth INT, raw_time STRING, wall_time STRING, like_count INT, comment_count INT"
 )
 
-# ISO-8601 text with 'T' or a blank between date and time, an optional fraction
-# and an optional 'Z' or numeric offset; a bare date is midnight.
+# ISO-8601 text with 'T' or a blank between date and time, optional seconds and
+# fraction and an optional 'Z' or numeric offset; a bare date, which can have no
+# offset, is midnight.
 _ISO = re.compile(
     r"([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:[.][0-9]+)?)?"
-    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?"
+    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:[.][0-9]+)?)?"
+    r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?)?"
 )
+_SURROGATE = re.compile("[\ud800-\udfff]")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -148,8 +150,9 @@ def _wall_clock(text: str) -> str | None:
 
 
 def _node_id(value) -> str | None:
+    """The id as text; None if absent or not storable, as with half a surrogate pair."""
     if isinstance(value, str):
-        return value
+        return value if value.isascii() or not _SURROGATE.search(value) else None
     if isinstance(value, (int, float)) and not isinstance(value, bool):
         return json.dumps(value)
     return None

@@ -19,16 +19,19 @@ from pyspark.sql import functions as F
 
 from arbor.functions.columns import char_length, is_default_time
 from arbor.functions.text import words
-from arbor.plans.clean_reports import direct_reply_counts
 from arbor.plans.context import Inputs
 
 NUMERIC_FEATURES = ["depth", "hour", "day_of_week", "log_chars", "log_likes"]
 
 
 def comment_features(tree: DataFrame, texts: DataFrame, meta: DataFrame) -> DataFrame:
-    """One row per timed comment: depth, timing, message length, post type, likes, reply label."""
-    replies = direct_reply_counts(tree).select(
-        F.col("post_id").alias("r_post"), F.col("parent_id").alias("r_id"), "replies")
+    """One row per timed comment: depth, timing, message length, post type, likes, reply label.
+
+    ``first_reply`` is when the earliest timed reply was made.
+    """
+    reply_time = F.when(~is_default_time(F.col("created_time")), F.col("created_time"))
+    replies = tree.where("parent_id is not null").groupBy(F.col("post_id").alias("r_post"), F.col("parent_id").alias("r_id")).agg(
+        F.count(F.lit(1)).alias("replies"), F.min(reply_time).alias("first_reply"))
     rows = (tree.where(~is_default_time(F.col("created_time")))
             .join(texts, F.col("comment_id") == F.col("h_id"), "left")
             .join(meta.select("post_h_id", "type"), F.col("post_id") == F.col("post_h_id"), "left")
@@ -42,7 +45,7 @@ def comment_features(tree: DataFrame, texts: DataFrame, meta: DataFrame) -> Data
         F.log1p(F.coalesce(char_length(F.col("message")), F.lit(0))).alias("log_chars"),
         F.log1p(F.greatest(F.col("like_count"), F.lit(0))).alias("log_likes"),
         F.coalesce(F.lower(F.trim("type")), F.lit("unknown")).alias("post_type"),
-        (F.coalesce("replies", F.lit(0)) > 0).cast("double").alias("has_reply"),
+        (F.coalesce("replies", F.lit(0)) > 0).cast("double").alias("has_reply"), "first_reply",
     )
 
 
@@ -53,11 +56,20 @@ def _type_stages(features: list[str]):
     return [index, onehot, assemble]
 
 
+def known_by(features: DataFrame, cut: int) -> DataFrame:
+    """Comments made up to ``cut``, in epoch seconds, labelled with the replies they had by then."""
+    def made(time: str):
+        return F.unix_timestamp(F.col(time).cast("timestamp")) <= cut
+
+    return features.where(made("created_time")).withColumn(
+        "has_reply", F.coalesce(made("first_reply"), F.lit(False)).cast("double"))
+
+
 def reply_prediction_of(features: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Train on the earliest comments, score the newer ones with a reply probability."""
+    """Train on what was known of the earliest comments, score the newer ones with a reply probability."""
     secs = F.unix_timestamp(F.col("created_time").cast("timestamp"))
     cut = features.select(F.percentile_approx(secs, train_share, 10000).alias("cut")).first()["cut"]
-    train = features.where(secs <= cut)
+    train = known_by(features, cut)
     test = features.where(secs > cut)
     stages = _type_stages(["depth", "hour", "day_of_week", "log_chars", "log_likes"])
     model = Pipeline(stages=stages + [LogisticRegression(labelCol="has_reply", maxIter=50)]).fit(train)

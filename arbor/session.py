@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 # runs with a UTC session zone.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Parquet times in nanoseconds, which Spark has no type for, arrive as integers.
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
 }
 
 # Settings that help at scale but are safe to change; applied only when unset.

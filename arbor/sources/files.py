@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from arbor.session import configure
 from arbor.sinks.convert import CSV_READ_OPTIONS
 
 
@@ -56,12 +58,18 @@ def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_meta_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Parquet files of post metadata as post_records rows; files may differ in columns."""
+    """Parquet files of post metadata as post_records rows; files may differ in columns.
+
+    Times may be text or timestamps of any precision.
+    """
+    configure(spark)
     rows = (spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").parquet(folder))
     for name in ["created_time", "type", "post_h_id", "page_h_id", "name_h_id"]:
         if name not in rows.columns:
             rows = rows.withColumn(name, F.lit(None).cast("string"))
+    if rows.schema["created_time"].dataType == LongType():  # nanoseconds
+        rows = rows.withColumn("created_time", F.timestamp_micros(F.expr("created_time div 1000")))
     rows = rows.withColumn("created_time", F.col("created_time").cast("string"))
     return _positioned(_with_file(rows), "row_no").select(
         "created_time", "type", "post_h_id", "page_h_id", "name_h_id", "src_file", "row_no", "landed_at")

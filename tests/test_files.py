@@ -54,6 +54,15 @@ def test_text_files_read_by_header_without_typing(spark, scratch):
     assert rows[-1] == (len(GOLDEN_TEXTS) + 1, "007", "  padded, with comma  ")
 
 
+def test_meta_files_with_nanosecond_times(spark, scratch):
+    folder = os.path.join(scratch, "nanos")
+    os.makedirs(folder)
+    times = pd.Series(["2018-01-10 08:00:00", None], dtype="datetime64[ns]")
+    pd.DataFrame({"created_time": times, "type": ["v", "p"]}).to_parquet(os.path.join(folder, "a.parquet"))
+    rows = files.read_meta_files(spark, folder).orderBy("row_no").collect()
+    assert [(r.created_time, r.type) for r in rows] == [("2018-01-10 08:00:00", "v"), (None, "p")]
+
+
 def test_load_all_from_files(spark, scratch):
     info, text, meta = make_dirs(scratch)
     out = {r.table_name: r.rows_loaded for r in loads.load_all(

@@ -29,6 +29,13 @@ def test_models(spark, data_root):
     feats.unpersist()
 
 
+def test_labels_ignore_replies_after_the_cut(spark):
+    rows = [("a", 100, 200), ("b", 100, 400), ("c", 100, None), ("d", 500, 600)]
+    frame = spark.createDataFrame(rows, "comment_id string, made long, reply long").select(
+        "comment_id", F.timestamp_seconds("made").alias("created_time"), F.timestamp_seconds("reply").alias("first_reply"))
+    assert {r.comment_id: r.has_reply for r in models.known_by(frame, 300).collect()} == {"a": 1.0, "b": 0.0, "c": 0.0}
+
+
 def test_topics(spark, data_root):
     s = Inputs(spark, os.path.join(data_root, "sf0.001"))
     topics = models.message_topics_of(s.texts, k=4)

@@ -32,6 +32,23 @@ def test_time_keeps_wall_clock_and_drops_fraction_and_offset():
     assert times["C1"] == "2018-01-10 23:30:00"
 
 
+def test_times_without_seconds_and_dates_with_an_offset():
+    def walked(time):
+        row = rows('{"h_id":"pg","posts":{"data":[{"h_id":"p","created_time":"%s"}]}}' % time)[0]
+        return row[1] or row[9]
+
+    assert walked("2018-01-10T08:00Z") == walked("2018-01-10 08:00") == "2018-01-10 08:00:00"
+    assert walked("2018-01-10") == "2018-01-10 00:00:00"
+    assert walked("2018-01-10+0000") == walked("2018-01-10Z") == walked("2018-01-10T08") == "bad_time"
+
+
+def test_ids_that_cannot_be_stored_are_rejected_alone():
+    # Half a surrogate pair, made up for this test.
+    line = r'{"h_id":"pg","posts":{"data":[{"h_id":"p\ud83d"},{"h_id":"q\ud83d\ude00"}]}}'
+    assert [(r[0], r[2]) for r in rows(line)] == [("reject", None), ("post", "q\U0001f600")]
+    assert rows(r'{"h_id":"\ud83d","posts":{"data":[]}}')[0][:3] == ("reject", "missing_key", None)
+
+
 def test_malformed_lines_are_rejected():
     for line in ['{"h_id":"pg5","posts":', '{"h_id":"pg6"} trailing', "", "   ",
                  "{'h_id': 'x'}", '{"h_id":"x","posts":{"data":[{"h_id":"p","like_count":NaN}]}}',
