@@ -43,7 +43,7 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     Each step is a projection of its own, so that none is worked out twice.
     """
     runs = F.regexp_extract_all("plain", F.lit(r"(?<!\S)(?=(\S++(?: \S++){4}))"), 1)
-    lines = lines.withColumn("runs", runs).withColumn("class", F.xxhash64("plain"))
+    lines = lines.withColumn("runs", runs).withColumn("class", F.when(F.col("plain").isNotNull(), F.xxhash64("plain")))
     lines = lines.withColumn("hashes", F.transform("runs", lambda run: F.hash(run)))
     tokens = F.when(F.size("hashes") > 0, F.array_distinct("hashes")).otherwise(F.array(F.hash("plain")))
     return lines.withColumn("tokens", tokens).drop("plain", "runs", "hashes")
@@ -97,17 +97,21 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document that loses lines: key and ``lines``, their numbers from 0 in order.
+    """The id and ``lines`` of every row: the numbers, from 0 and in order, of the lines to remove.
 
-    A line goes if an earlier one, in the order of the table's rows and of
-    their lines, has the same tokens or a Jaccard similarity of 0.75 or more.
-    Lines without words stay.  ``key`` is a struct of the id and the text's
-    hash, so rows that repeat both count as one document.
+    A line goes if an earlier one, in the order in which the table is read and
+    of the lines in a text, has the same tokens or a Jaccard similarity of 0.75
+    or more.  Lines without words stay.  Rows are told apart by a number of
+    their own, so of two equal rows only the later one loses its lines.
     """
-    text = F.col(text_col).cast("string")
-    lines = docs.select(_key(id_col, text).alias("key"), F.posexplode(F.split(text, "\n")).alias("line", "words"))
-    lines = lines.where(F.col("words").rlike(r"\S")).select("key", "line", _plain(F.col("words")).alias("plain"))
-    lines = saved(_with_tokens(lines).withColumn("uid", F.monotonically_increasing_id()), "lines")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    every = rows.select("row", "id", F.posexplode_outer(F.split("text", "\n")).alias("line", "words"))
+    # The first line stands for its row, so it is stored even if it has no words.
+    has_words = F.col("words").rlike(r"\S")
+    every = every.where(has_words | (F.coalesce("line", F.lit(0)) == 0))
+    every = every.select("row", "id", F.coalesce("line", F.lit(0)).alias("line"), F.when(has_words, _plain(F.col("words"))).alias("plain"))
+    every = saved(_with_tokens(every).withColumn("uid", F.monotonically_increasing_id()), "lines")
+    lines = every.where("class is not null")
     firsts = lines.groupBy("class").agg(F.min("uid").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     copies = saved(lines.select("class", "uid").join(firsts, "class").where("uid != first").select("uid"), "copied-lines")
 
@@ -126,23 +130,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     resembling = _similar(_pairs(shared, shared.where("uid = first")), lines)
     late = _similar(_pairs(shared.join(resembling, "uid", "left_anti"), shared), lines)
     gone = saved(copies.unionAll(resembling).unionAll(late), "repeated-lines")
-    return (lines.select("key", "line", "uid").join(small(gone), "uid", "left_semi")
-            .groupBy("key").agg(F.array_sort(F.collect_set("line")).alias("lines")))
+    found = every.select("row", "line", "uid").join(small(gone), "uid", "left_semi").groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    return (every.where("line = 0").select("row", "id").join(found, "row", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("lines", F.array().cast("array<int>")).alias("lines")))
 
 
-def _key(id_col: str, text: Column) -> Column:
-    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text"))
-
-
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the lines of ``repeated_lines`` taken out of the text.
 
     A document of which no line is left is dropped; one that had no words to
     begin with stays as it is.  All other columns and null texts stay as they are.
     """
-    marked = docs.withColumn("\0key", _key(id_col, F.col(text_col).cast("string")))
-    found = repeated_lines(docs, id_col, text_col).select(F.col("key").alias("\0key"), F.col("lines").alias("\0lines"))
+    # Stored with the rows, so that the numbers are the same each time they are read.
+    rows = saved(docs.withColumn("\0row", F.monotonically_increasing_id()), "numbered-rows")
+    found = repeated_lines(rows, "\0row", text_col).where(F.size("lines") > 0).withColumnRenamed("lines", "\0lines")
     kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("\0lines", i))
     text = F.when(F.col("\0lines").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = marked.join(found, "\0key", "left").withColumn(text_col, text)
+    joined = rows.join(found, "\0row", "left").withColumn(text_col, text)
     return joined.where(F.col("\0lines").isNull() | (F.trim(text_col) != "")).select(*docs.columns)

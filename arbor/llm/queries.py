@@ -66,10 +66,7 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the numbers of the lines that repeat an earlier line of the corpus."""
-    docs = table(configure(spark), folder, "documents")
-    found = line_dedup.repeated_lines(docs).select("key.id", "lines")
-    return (docs.select("doc_id").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("lines", F.array().cast("array<int>")).alias("removed_lines")))
+    return line_dedup.repeated_lines(table(configure(spark), folder, "documents")).withColumnRenamed("lines", "removed_lines")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
