@@ -5,7 +5,8 @@ words.  The tokens of a line are ordered by rarity; two lines whose Jaccard
 similarity reaches 0.75 then share a token among the first quarter of each, at
 places and with lengths that leave enough tokens to share.  A signature of each
 line bounds how many tokens two lines can share.  What passes these filters is
-compared on all tokens.
+compared on all tokens, and what is alike then once more on 64-bit hashes of
+the words read again, since the stored tokens have 32 bits.
 
 Everything is DataFrame expressions on arrays of token hashes.  Equal lines are
 one class before any comparison.  Each class first meets only the earliest
@@ -37,16 +38,20 @@ def _plain(line: Column) -> Column:
     return F.lower(F.when(spaced, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line))
 
 
+def _runs() -> Column:
+    """The runs of five words in ``plain``; none if it is shorter."""
+    return F.regexp_extract_all("plain", F.lit(r"(?<!\S)(?=(\S++(?: \S++){4}))"), 1)
+
+
 def _with_tokens(lines: DataFrame) -> DataFrame:
-    """``plain`` replaced by ``tokens``, distinct hashes of runs of five words; a shorter line is one token.
+    """``plain`` replaced by ``class``, its hash, and ``tokens``, distinct hashes of runs of five words.
 
+    A shorter line has no tokens: only an equal line, of the same class, repeats it.
     Each step is a projection of its own, so that none is worked out twice.
     """
-    runs = F.regexp_extract_all("plain", F.lit(r"(?<!\S)(?=(\S++(?: \S++){4}))"), 1)
-    lines = lines.withColumn("runs", runs).withColumn("class", F.when(F.col("plain").isNotNull(), F.xxhash64("plain")))
+    lines = lines.withColumn("runs", _runs()).withColumn("class", F.when(F.col("plain").isNotNull(), F.xxhash64("plain")))
     lines = lines.withColumn("hashes", F.transform("runs", lambda run: F.hash(run)))
-    tokens = F.when(F.size("hashes") > 0, F.array_distinct("hashes")).otherwise(F.array(F.hash("plain")))
-    return lines.withColumn("tokens", tokens).drop("plain", "runs", "hashes")
+    return lines.withColumn("tokens", F.array_distinct("hashes")).drop("plain", "runs", "hashes")
 
 
 def _by_rarity(lines: DataFrame) -> Column:
@@ -74,26 +79,35 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 
 def _pairs(late: DataFrame, early: DataFrame) -> DataFrame:
-    """(early, late) of postings of one token that pass the length, positional and signature filters."""
+    """(early_uid, late_uid) of postings of one token that pass the length, positional and signature filters."""
     joined = late.alias("late").join(early.alias("early"), "token").where("early.uid < late.uid")
     n, m, i, j = (F.col(c) for c in ("early.n", "late.n", "early.place", "late.place"))
     most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
     differing = reduce(add, (F.bit_count(F.col(f"early.bits{k}").bitwiseXOR(F.col(f"late.bits{k}"))) for k in range(SIGNATURE)))
     fits = ((F.least(n, m) >= F.greatest(n, m) * SIMILARITY) & (most * (1 + SIMILARITY) >= (n + m) * SIMILARITY)
             & (differing * (1 + SIMILARITY) <= (n + m) * (1 - SIMILARITY)))
-    return joined.where(fits).select(F.col("early.uid").alias("early"), F.col("late.uid").alias("late")).distinct()
+    return joined.where(fits).select(F.col("early.uid").alias("early_uid"), F.col("late.uid").alias("late_uid")).distinct()
 
 
-def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``uid`` of the late lines of ``pairs`` whose token sets reach the threshold."""
-    pairs = saved(pairs, "line-pairs")
-    needed = saved(pairs.select(F.explode(F.array("early", "late")).alias("uid")).distinct(), "line-numbers")
-    sets = saved(lines.select("uid", "tokens").join(small(needed), "uid", "left_semi"), "line-sets")
+def _reaching(pairs: DataFrame, sets: DataFrame, key: str) -> DataFrame:
+    """The ``pairs`` whose token sets, found in ``sets`` by ``key``, reach the threshold."""
     for side in ("early", "late"):
-        pairs = pairs.join(sets.toDF(side, f"{side}_tokens"), side)
+        pairs = pairs.join(sets.select(F.col(key).alias(f"{side}_{key}"), *[F.col(c).alias(f"{side}_{c}") for c in sets.columns if c != key]), f"{side}_{key}")
     shared = F.size(F.array_intersect("early_tokens", "late_tokens"))
     union = F.size("early_tokens") + F.size("late_tokens") - shared
-    return saved(pairs.where(shared >= union * SIMILARITY).select(F.col("late").alias("uid")).distinct(), "resembling")
+    return pairs.where(shared >= union * SIMILARITY)
+
+
+def _similar(pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """``uid`` of the late lines of ``pairs`` that reach the threshold; ``texts`` has the ``plain`` lines."""
+    pairs = saved(pairs, "line-pairs")
+    needed = saved(pairs.select(F.explode(F.array("early_uid", "late_uid")).alias("uid")).distinct(), "line-numbers")
+    sets = saved(lines.select("uid", "class", "tokens").join(small(needed), "uid", "left_semi"), "line-sets")
+    alike = saved(_reaching(pairs, sets, "uid").select("late_uid", "early_class", "late_class"), "alike-lines")
+    classes = saved(alike.select(F.explode(F.array("early_class", "late_class")).alias("class")).distinct(), "alike-classes")
+    words = texts.withColumn("class", F.xxhash64("plain")).join(small(classes), "class", "left_semi").distinct()
+    words = words.select("class", F.array_distinct(F.transform(_runs(), lambda run: F.xxhash64(run))).alias("tokens"))
+    return saved(_reaching(alike, saved(words, "alike-words"), "class").select(F.col("late_uid").alias("uid")).distinct(), "resembling")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,8 +141,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     signatures = saved(_signatures(lines.join(small(sharing), "uid", "left_semi")), "signatures")
     shared = shared.join(small(signatures), "uid")
 
-    resembling = _similar(_pairs(shared, shared.where("uid = first")), lines)
-    late = _similar(_pairs(shared.join(resembling, "uid", "left_anti"), shared), lines)
+    texts = rows.select(F.explode(F.split("text", "\n")).alias("words")).where(has_words).select(_plain(F.col("words")).alias("plain"))
+    resembling = _similar(_pairs(shared, shared.where("uid = first")), lines, texts)
+    late = _similar(_pairs(shared.join(resembling, "uid", "left_anti"), shared), lines, texts)
     gone = saved(copies.unionAll(resembling).unionAll(late), "repeated-lines")
     found = every.select("row", "line", "uid").join(small(gone), "uid", "left_semi").groupBy("row").agg(F.array_sort(F.collect_set("line")).alias("lines"))
     return (every.where("line = 0").select("row", "id").join(found, "row", "left")
