@@ -11,10 +11,10 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arbor.functions.columns import char_length, is_default_time
@@ -140,24 +140,27 @@ def page_engagement_clusters_of(profiles: DataFrame, k: int = 4, seed: int = 5)
         "page_h_id", F.col("cluster").cast("int"), "n_posts", "n_comments", "likes", "avg_depth", *shares)
 
 
-def message_topics_of(texts: DataFrame, k: int = 8, vocab: int = 5000, seed: int = 3) -> DataFrame:
-    """LDA topics over comment words; each comment gets its most likely topic and its top terms."""
+def message_topics_of(texts: DataFrame, k: int = 8, features: int = 1 << 18, seed: int = 3) -> DataFrame:
+    """LDA topics over all comment words; each comment gets its most likely topic and the topic's top terms.
+
+    Words are hashed into ``features``, so rare ones count too.  The top terms
+    of a topic are the most frequent words of its comments.  A comment without
+    words has weight 0.
+    """
     docs = texts.where(F.col("message").isNotNull()).select("h_id", words(F.col("message")).alias("words"))
-    cv = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=vocab, minDF=2.0)
+    counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
     lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="counts", optimizer="online")
-    model = Pipeline(stages=[cv, lda]).fit(docs)
-    vocabulary = model.stages[0].vocabulary
-    topics = model.stages[1].describeTopics(8).select(
-        F.col("topic").cast("int").alias("t"), "termIndices")
-    terms = F.array(*[F.lit(w) for w in vocabulary]) if vocabulary else F.array().cast("array<string>")
-    topic_terms = topics.select("t", F.array_join(F.transform("termIndices", lambda i: terms[i]), " ")
-                                .alias("top_terms"))
+    model = Pipeline(stages=[counts, lda]).fit(docs)
     dist = vector_to_array(F.col("topicDistribution"))
-    scored = model.transform(docs).select("h_id", dist.alias("d")).select(
-        "h_id", F.array_max("d").alias("topic_weight"),
+    scored = model.transform(docs).select("h_id", "words", dist.alias("d")).select(
+        "h_id", "words", F.array_max("d").alias("topic_weight"),
         (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"))
-    return scored.join(topic_terms, scored.topic == topic_terms.t).select(
-        "h_id", "topic", "topic_weight", "top_terms")
+    used = scored.select(F.col("topic").alias("t"), F.explode("words").alias("word")).groupBy("t", "word").count()
+    place = F.row_number().over(Window.partitionBy("t").orderBy(F.desc("count"), "word"))
+    top = used.withColumn("place", place).where("place <= 8").groupBy("t").agg(
+        F.array_sort(F.collect_list(F.struct("place", "word"))).alias("top"))
+    terms = top.select("t", F.array_join("top.word", " ").alias("top_terms"))
+    return scored.join(terms, scored.topic == terms.t, "left").select("h_id", "topic", "topic_weight", "top_terms")
 
 
 def comment_volume_forecast_of(tree: DataFrame, meta: DataFrame, horizon: int = 7,

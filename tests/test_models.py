@@ -41,3 +41,10 @@ def test_topics(spark, data_root):
     topics = models.message_topics_of(s.texts, k=4)
     rows = topics.collect()
     assert rows and all(0 <= r.topic < 4 for r in rows)
+
+
+def test_topics_count_words_of_a_single_comment(spark):
+    rows = [("a", "shared apple"), ("b", "shared pear"), ("c", "unique words only"), ("d", "another lonely text")]
+    topics = models.message_topics_of(spark.createDataFrame(rows, "h_id string, message string"), k=2).collect()
+    assert {r.h_id for r in topics} == set("abcd") and all(r.topic_weight > 0 for r in topics)
+    assert all(set(message.split()) & set(r.top_terms.split()) for r in topics for h_id, message in rows if h_id == r.h_id)
