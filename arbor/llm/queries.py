@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbor.llm import (decontamination, labelled, line_dedup, near_duplicates, packing, quality, secret_scan, token_store, toxicity,
-                       vector_duplicates)
+from arbor.llm import (decontamination, filter_audit, labelled, line_dedup, near_duplicates, packing, quality, secret_scan, token_store,
+                       toxicity, vector_duplicates)
 from arbor.llm.encoding import tokenizer_file
 from arbor.llm.storage import table
 from arbor.session import configure, work_dir
@@ -73,3 +73,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in every document."""
     found = decontamination.leaked_items(table(configure(spark), folder, "documents"), table(spark, folder, "benchmark"))
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), F.transform("leaks", lambda x: x["item"]).alias("item_ids"), "leaks")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language in every order in which they may run."""
+    docs = table(configure(spark), folder, "documents")
+    return filter_audit.audit(filter_audit.with_flags(filter_audit.failed_filters(docs), table(spark, folder, "labels")))
