@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from arbor.llm.words import chunks, constants, mix
+from arbor.llm.words import chunks, constants, mix, over_windows
 
 REPEATS = 4
 SHORTEST = 6  # words
@@ -41,19 +41,11 @@ class _Numbers(dict):
         return number
 
 
-def _over_windows(values: np.ndarray, size: int, least_or_most: np.ufunc, filler: int) -> np.ndarray:
-    """The minimum or maximum of every ``size`` neighbouring values, from running ones within blocks."""
-    blocks = np.append(values, np.full(-len(values) % size, filler, values.dtype)).reshape(-1, size)
-    ahead = least_or_most.accumulate(blocks, axis=1).ravel()
-    behind = least_or_most.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return least_or_most(behind[:len(values) - size + 1], ahead[size - 1:len(values)])
-
-
 def _picked(grams: np.ndarray, size: int) -> np.ndarray:
     """The places that hold the lowest value of some window of ``size`` places."""
-    lowest = _over_windows(grams, size, np.minimum, (1 << 64) - 1)
+    lowest = over_windows(grams, size, np.minimum, (1 << 64) - 1)
     edge = np.zeros(size - 1, np.uint64)
-    highest = _over_windows(np.concatenate([edge, lowest, edge]), size, np.maximum, 0)
+    highest = over_windows(np.concatenate([edge, lowest, edge]), size, np.maximum, 0)
     return np.flatnonzero(highest == grams)
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arbor.llm import (decontamination, filter_audit, labelled, line_dedup, near_duplicates, packing, quality, secret_scan, token_store,
-                       toxicity, vector_duplicates)
+from arbor.llm import (decontamination, filter_audit, labelled, line_dedup, near_duplicates, packing, passage_dedup, quality, secret_scan,
+                       token_store, toxicity, vector_duplicates)
 from arbor.llm.encoding import tokenizer_file
 from arbor.llm.storage import table
 from arbor.session import configure, work_dir
@@ -79,3 +79,11 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from the documents of each language in every order in which they may run."""
     docs = table(configure(spark), folder, "documents")
     return filter_audit.audit(filter_audit.with_flags(filter_audit.failed_filters(docs), table(spark, folder, "labels")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that repeat an earlier place of the corpus."""
+    found = passage_dedup.without_repeated_passages(table(configure(spark), folder, "documents"))
+    removed = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    return found.select("doc_id", (F.octet_length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -38,6 +38,14 @@ def constants(n: int, seed: int) -> np.ndarray:
         return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed)) | np.uint64(1)
 
 
+def over_windows(values: np.ndarray, size: int, least_or_most: np.ufunc, filler: int) -> np.ndarray:
+    """The minimum or maximum of every ``size`` neighbouring values, from running ones within blocks."""
+    blocks = np.append(values, np.full(-len(values) % size, filler, values.dtype)).reshape(-1, size)
+    ahead = least_or_most.accumulate(blocks, axis=1).ravel()
+    behind = least_or_most.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
+    return least_or_most(behind[:len(values) - size + 1], ahead[size - 1:len(values)])
+
+
 _BYTE = constants(256, 11)
 _STEP = constants(SHINGLE, 23)
 
