@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from arbor.llm.storage import BROADCAST_ROWS, saved
+from arbor.llm.storage import saved
 from arbor.llm.words import chunks, constants, mix, over_windows, text_bytes
 
 LENGTH = 100
@@ -119,7 +119,9 @@ def _sent(rows: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     late = late[np.lexsort((start[late], twin[late], doc[late]))]
     a, b = late[:-1], late[1:]
     head, counts = _joined(start[late], n[late], (doc[a] == doc[b]) & (twin[a] == twin[b]))
+    # Sent in the order of the texts, in which neighbours compress well.
     late, kept = late[head], np.flatnonzero(first)
+    kept = kept[np.argsort(order[kept])]
     both = np.concatenate([kept, late])
     columns = [np.where(np.arange(len(both)) < len(kept), key[both], mix(doc[both].astype(np.uint64))).view(np.int64),
                pa.array(content[both].view(np.int64), mask=np.arange(len(both)) >= len(kept)),
@@ -159,10 +161,10 @@ def _compared(stretches: DataFrame) -> DataFrame:
     return rows.where("late or others > 1").select("key", *PLACE, "others")
 
 
-def _with_texts(texts: DataFrame, places: DataFrame, n_places: int, how: str) -> DataFrame:
-    """``texts`` with their ``places``, which are sent to every task if there are few."""
+def _with_texts(texts: DataFrame, places: DataFrame, how: str) -> DataFrame:
+    """``texts`` with their ``places``, met by shuffling both at every size."""
     listed = places.groupBy("doc", "twin").agg(F.collect_list(F.struct(*[c for c in places.columns if c not in ("doc", "twin")])).alias("places"))
-    return texts.join(F.broadcast(listed) if n_places <= BROADCAST_ROWS else listed, ["doc", "twin"], how)
+    return texts.join(listed.hint("merge"), ["doc", "twin"], how)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -303,7 +305,7 @@ def repeated_places(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     stretches = texts.mapInArrow(_all_stretches, f"key long, content long, {PLACES}")
     found = saved(_compared(stretches), "stretches")
     edges = found.where("others is not null")
-    cut = _with_texts(texts, edges.select("key", *PLACE, "others"), edges.count(), "inner")
+    cut = _with_texts(texts, edges.select("key", *PLACE, "others"), "inner")
 
     def those(condition: str) -> DataFrame:
         chosen = cut.withColumn("places", F.expr(f"filter(places, p -> p.{condition})")).where(F.size("places") > 0)
@@ -359,5 +361,5 @@ def without_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     rows = rows.withColumn("twin", F.xxhash64("text").bitwiseAND((1 << 31) - 1).cast("int"))
     places = repeated_places(rows.select("doc", "twin", "text"), crowded)
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, spans array<struct<start: long, end: long>>, kept binary"
-    found = _with_texts(rows, places, places.count(), "left")
+    found = _with_texts(rows, places, "left")
     return found.select("id", "text", "places").mapInArrow(_kept, schema).withColumnRenamed("id", id_col)
