@@ -11,14 +11,15 @@ from arbor.session import work_dir
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, hashes: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and return it read back.
 
     This cuts the lineage: a lost executor costs a re-read of the table, not
-    the work that made it.
+    the work that made it.  With ``hashes`` no dictionary is tried, as hashes
+    hardly repeat.
     """
     path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", str(not hashes).lower()).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
