@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from arbor.schemas import DEFAULT_TIME_SQL, NULL_TOKENS
 
-# ISO-8601 date-time text: date, 'T' or blank, time, optional fraction, optional
-# 'Z' or numeric offset.  Group 1 is the date and group 2 the wall-clock time.
+# ISO-8601 date-time text: date, 'T' or blank, time with optional seconds and
+# fraction, optional 'Z' or numeric offset.  Group 1 is the date and group 2 the
+# wall-clock time.
 ISO_TIME_PATTERN = (
-    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(?:[.][0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
+    r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}(?::[0-9]{2})?)"
+    r"(?:(?<=:[0-9]{2}:[0-9]{2})[.][0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?\z"
 )
 # Month-first date with hours and minutes, e.g. 01/10/2018 08:00.
 US_TIME_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"

@@ -30,7 +30,7 @@ def parent_edges(tree: DataFrame) -> DataFrame:
             .select("post_id", "v", "p"))
 
 
-def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_pairs(tree: DataFrame) -> DataFrame:
     """(post_id, v, a) for every comment v and every distinct ancestor a != v.
 
     Each round's state (known ancestor pairs, kind 0, and jump pointers,
@@ -43,7 +43,7 @@ def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
              .unionByName(edges.select("post_id", "v", F.col("p").alias("x"), F.lit(1).alias("kind"))))
     state = materialise(state)
     known = None
-    for _ in range(max_rounds):
+    while True:
         pairs = state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
         jumps = state.where(F.col("kind") == 1).select("post_id", "v", F.col("x").alias("j"))
         reach = pairs.select("post_id", F.col("v").alias("j"), "a")
@@ -62,11 +62,17 @@ def ancestor_pairs(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
     return state.where(F.col("kind") == 0).select("post_id", "v", F.col("x").alias("a"))
 
 
-def levels(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(post_id, comment_id, level) for comments whose chain reaches a top-level comment.
+def levels(tree: DataFrame) -> DataFrame:
+    """(post_id, comment_id, level) for comments whose chain reaches a top-level comment."""
+    return chains(tree).drop("top")
 
-    Level 1 is a comment without parent; otherwise its parent's level plus
-    one.  Comments under a missing parent or on a cycle get no level.
+
+def chains(tree: DataFrame) -> DataFrame:
+    """(post_id, comment_id, level, top) for comments whose chain reaches the top-level comment ``top``.
+
+    Level 1 is a comment without parent, its own ``top``; otherwise its
+    parent's level plus one.  Comments under a missing parent or on a cycle
+    are absent.
 
     List ranking by pointer jumping: every comment keeps a pointer to an
     ancestor and its distance to it; each round replaces the pointer by the
@@ -83,15 +89,14 @@ def levels(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
         "post_id", "v",
         F.when(F.col("e_id").isNotNull(), F.col("p")).alias("ptr"),
         F.when(F.col("p").isNull(), F.lit(0)).otherwise(F.lit(1)).cast("long").alias("d"),
-        (F.col("p").isNotNull() & F.col("e_id").isNull()).alias("dead")))
+        (F.col("p").isNotNull() & F.col("e_id").isNull()).alias("dead"), F.coalesce("p", "v").alias("top")))
     largest = tree.groupBy("post_id").count().agg(F.max("count")).first()[0] or 1
-    rounds = min(max_rounds, int(largest).bit_length() + 1)
-    for _ in range(rounds):
+    for _ in range(int(largest).bit_length() + 1):
         active = state.where(F.col("ptr").isNotNull() & ~F.col("dead"))
         if active.isEmpty():
             break
         target = state.select(F.col("post_id").alias("t_post"), F.col("v").alias("t"),
-                              F.col("ptr").alias("t_ptr"), F.col("d").alias("t_d"), F.col("dead").alias("t_dead"))
+                              F.col("ptr").alias("t_ptr"), F.col("d").alias("t_d"), F.col("dead").alias("t_dead"), F.col("top").alias("t_top"))
         done = F.col("ptr").isNull() | F.col("dead")
         # One left join per round (settled rows find no target): the state
         # keeps a fixed number of partitions instead of growing by a union.
@@ -100,6 +105,7 @@ def levels(tree: DataFrame, max_rounds: int = 64) -> DataFrame:
             .select("post_id", "v",
                     F.when(done, F.col("ptr")).otherwise(F.col("t_ptr")).alias("ptr"),
                     F.when(done, F.col("d")).otherwise(F.col("d") + F.col("t_d")).alias("d"),
-                    F.when(done, F.col("dead")).otherwise(F.col("t_dead")).alias("dead")))
+                    F.when(done, F.col("dead")).otherwise(F.col("t_dead")).alias("dead"),
+                    F.when(done, F.col("top")).otherwise(F.col("t_top")).alias("top")))
     resolved = state.where(F.col("ptr").isNull() & ~F.col("dead"))
-    return resolved.select("post_id", F.col("v").alias("comment_id"), (F.col("d") + 1).cast("int").alias("level"))
+    return resolved.select("post_id", F.col("v").alias("comment_id"), (F.col("d") + 1).cast("int").alias("level"), "top")

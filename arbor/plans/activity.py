@@ -109,18 +109,46 @@ def peak_hour_per_page_of(tree: DataFrame, meta: DataFrame) -> DataFrame:
     return best.select("page_h_id", F.col("hour").cast("int").alias("peak_hour"), "n_comments")
 
 
-def rolling_7day_comments_per_page_of(tree: DataFrame, meta: DataFrame) -> DataFrame:
+def _comments_per_page_day(tree: DataFrame, meta: DataFrame) -> DataFrame:
+    """(page_h_id, comment_date, n_day), counted per post before the pages are joined."""
     per_post_day = (_timed(tree).groupBy("post_id", F.to_date("created_time").alias("comment_date"))
                     .agg(F.count(F.lit(1)).alias("n")))
     pages = meta.where(F.col("page_h_id").isNotNull())
-    daily = (per_post_day.join(pages, per_post_day.post_id == pages.post_h_id)
-             .groupBy("page_h_id", "comment_date").agg(F.sum("n").alias("n_day")))
+    return (per_post_day.join(pages, per_post_day.post_id == pages.post_h_id)
+            .groupBy("page_h_id", "comment_date").agg(F.sum("n").alias("n_day")))
+
+
+def rolling_7day_comments_per_page_of(tree: DataFrame, meta: DataFrame) -> DataFrame:
+    daily = _comments_per_page_day(tree, meta)
     day_no = F.unix_date("comment_date")
     trailing = Window.partitionBy("page_h_id").orderBy(day_no).rangeBetween(-6, 0)
     return daily.select("page_h_id", "comment_date", "n_day",
                         F.sum("n_day").over(trailing).alias("n_7d"))
 
 
+def unusual_page_days_of(tree: DataFrame, meta: DataFrame, days: int = 28, least: int = 10) -> DataFrame:
+    """Days with more comments than the mean of the ``days`` before plus three standard deviations.
+
+    Days without comments have no rows and add nothing to the sums.  With n
+    comments on the day and the sum S and sum of squares Q of the days before,
+    the test is days*n - S > 0 and (days*n - S)^2 > 9 (days*Q - S^2), in whole
+    numbers, so that rounding never decides.
+    """
+    day_no = F.unix_date("comment_date")
+    page = Window.partitionBy("page_h_id")
+    before = page.orderBy(day_no).rangeBetween(-days, -1)
+    n = F.col("n_day").cast("decimal(18,0)")
+    rows = _comments_per_page_day(tree, meta).select(
+        "page_h_id", "comment_date", "n_day", F.min(day_no).over(page).alias("first"),
+        F.coalesce(F.sum(n).over(before).cast("decimal(18,0)"), F.lit(0)).alias("s"),
+        F.coalesce(F.sum(n * n).over(before).cast("decimal(36,0)"), F.lit(0)).alias("q"))
+    above, varied = n * days - F.col("s"), F.col("q") * days - F.col("s") * F.col("s")
+    unusual = (above > 0) & (above * above > varied * 9) & (F.col("n_day") >= least) & (day_no >= F.col("first") + days)
+    return rows.where(unusual).select(
+        "page_h_id", "comment_date", F.col("n_day").alias("n_comments"), (F.col("s").cast("double") / days).alias("expected"),
+        (F.sqrt(varied.cast("double")) / days).alias("spread"))
+
+
 def top_liked_comments_per_page_of(tree: DataFrame, meta: DataFrame, k: int = 3) -> DataFrame:
     """The k most liked comments per page, ties by post and comment id.
 
@@ -243,6 +271,12 @@ def rolling_7day_comments_per_page(spark: SparkSession, data_dir: str) -> DataFr
     return rolling_7day_comments_per_page_of(s.tree, s.meta)
 
 
+def unusual_page_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a page received far more comments than in the four weeks before."""
+    s = Inputs(spark, data_dir)
+    return unusual_page_days_of(s.tree, s.meta)
+
+
 def top_liked_comments_per_page(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most liked comments of each page."""
     s = Inputs(spark, data_dir)
@@ -346,3 +380,16 @@ SELECT post_id, comment_id, created_time,
 FROM tree WHERE {_TIMED}
 WINDOW w AS (PARTITION BY post_id ORDER BY created_time, comment_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+UNUSUAL_PAGE_DAYS_SQL = f"""
+, page_days AS (
+  SELECT m.page_h_id, CAST(t.created_time AS DATE) AS d, count(*) AS n
+  FROM tree t JOIN meta m ON t.post_id = m.post_h_id WHERE m.page_h_id IS NOT NULL AND t.{_TIMED} GROUP BY 1, 2
+), sums AS (
+  SELECT a.page_h_id, a.d, a.n, coalesce(sum(b.n), 0) AS s, coalesce(sum(b.n * b.n), 0) AS q
+  FROM page_days a LEFT JOIN page_days b ON a.page_h_id = b.page_h_id AND b.d BETWEEN a.d - 28 AND a.d - 1
+  GROUP BY 1, 2, 3
+), starts AS (SELECT page_h_id, min(d) AS first FROM page_days GROUP BY 1)
+SELECT s.page_h_id, d AS comment_date, n AS n_comments, s / 28 AS expected, sqrt(28 * q - s * s) / 28 AS spread
+FROM sums s JOIN starts USING (page_h_id)
+WHERE n >= 10 AND d >= first + 28 AND 28 * n > s AND (28 * n - s) * (28 * n - s) > 9 * (28 * q - s * s)
+"""

@@ -17,7 +17,7 @@ from arbor.operators.reduce import keep_first
 from arbor.schemas import MAX_TYPE_LENGTH, META_SUFFIX, TEXT_SUFFIX, THREAD_SUFFIX
 from arbor.session import configure, work_dir
 from arbor.sinks.tables import append_table, create_table
-from arbor.sources import files, raw
+from arbor.sources import files, mixed, raw
 
 
 def comment_text_rows(comment_texts: DataFrame, suffix: str = TEXT_SUFFIX) -> DataFrame:
@@ -93,6 +93,24 @@ def load_post_meta(spark: SparkSession, data_dir: str, location: str | None = No
     return _load(spark, loaded, "post_meta", location)
 
 
+def load_text_folder(spark: SparkSession, folder: str, subfolders: bool = False, location: str | None = None) -> DataFrame:
+    """Load a folder of CSV files, whose columns may differ in order and number, into table ``comment_text``."""
+    rows = comment_text_rows(mixed.read_texts(configure(spark), folder, TEXT_SUFFIX, subfolders))
+    return _load(spark, rows, "comment_text", location)
+
+
+def load_meta_folder(spark: SparkSession, folder: str, subfolders: bool = False, location: str | None = None,
+                     rejects: str | None = None) -> DataFrame:
+    """Load a folder of Parquet files, whose columns and time types may differ, into table ``post_meta``.
+
+    Rows whose type is too long are written to the folder ``rejects`` with their file.
+    """
+    rows = mixed.read_records(configure(spark), folder, META_SUFFIX, subfolders).withColumn("row_no", F.lit(None).cast("long"))
+    loaded, rejected = post_meta_rows(rows)
+    rejected.drop("row_no").write.mode("append").parquet(rejects or f"{work_dir(spark, 'post-meta-rejects')}/rows")
+    return _load(spark, loaded, "post_meta", location)
+
+
 def post_meta_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows the post_meta load rejects, with file, row and reason."""
     configure(spark)

@@ -1,15 +1,16 @@
 """Incremental loads: each run loads only files that landed since the previous run.
 
-Progress lives in a table of loaded files.  A run writes its table rows
-into its own ``run`` partition, overwriting it, and records its files in the
-progress table last; a run that was stopped part way is simply redone on
-restart and replaces its own partial output, so no file is ever loaded twice
-and none is lost.
+Progress lives in a table of loaded files.  A run writes its table rows into
+folders of its own and records its files in the progress table last.  Only
+rows of recorded runs count, so what a stopped run had written is passed over
+and its files are loaded by the next one: no file is loaded twice and none is
+lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,17 +20,12 @@ from arbor.operators.flatten import walk_threads
 from arbor.operators.partitioning import materialise
 from arbor.operators.reduce import keep_first
 from arbor.plans.loads import comment_text_rows, post_meta_rows
-from arbor.schemas import DEFAULT_TIME_SQL
+from arbor.schemas import DEFAULT_TIME_SQL, TABLE_DDL
 from arbor.session import configure, work_dir
 from arbor.sources import raw
-from arbor.streaming.state import _exists
+from arbor.streaming.versions import finished
 
-PROGRESS_SCHEMA = "src_file STRING, run_cutoff TIMESTAMP_NTZ, rows_loaded BIGINT, run INT"
-
-
-def _write_run(df: DataFrame, location: str, run: int) -> None:
-    (df.withColumn("run", F.lit(run)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(location))
+PROGRESS_SCHEMA = "src_file STRING, run_cutoff TIMESTAMP_NTZ, rows_loaded BIGINT"
 
 
 def _info_rows_with_files(walked: DataFrame) -> DataFrame:
@@ -40,10 +36,11 @@ def _info_rows_with_files(walked: DataFrame) -> DataFrame:
 
 
 def progress(spark: SparkSession, state_dir: str) -> DataFrame:
-    location = f"{state_dir}/progress"
-    if not _exists(spark, location):
+    """The files of all finished runs."""
+    runs = finished(spark, f"{state_dir}/progress")
+    if not runs:
         return spark.createDataFrame([], PROGRESS_SCHEMA)
-    return spark.read.schema(PROGRESS_SCHEMA).parquet(location)
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(*[f"{state_dir}/progress/{run}" for run in runs])
 
 
 def month_cutoffs(files: DataFrame) -> list[dt.datetime]:
@@ -57,7 +54,7 @@ def run_incremental(spark: SparkSession, data_dir: str, state_dir: str,
     """Run the incremental loads for ascending ``cutoffs`` (default: by month) and return the progress table.
 
     A run loads every file that landed by its cutoff and that no finished run
-    has loaded; cutoffs of finished runs are passed over.
+    has loaded, also where an earlier run had the same cutoff.
     """
     configure(spark)
     texts = raw.comment_texts(spark, data_dir)
@@ -68,23 +65,21 @@ def run_incremental(spark: SparkSession, data_dir: str, state_dir: str,
              .unionByName(records.select("src_file", "landed_at"))
              .groupBy("src_file").agg(F.min("landed_at").alias("landed_at")))
     for cutoff in sorted(month_cutoffs(files) if cutoffs is None else cutoffs):
-        done = progress(spark, state_dir)
-        if not done.where(F.col("run_cutoff") == F.lit(cutoff).cast("timestamp_ntz")).isEmpty():
-            continue
-        run = (done.agg(F.max("run")).first()[0] or 0) + 1
-        earlier = done.select("src_file")
+        earlier = progress(spark, state_dir).select("src_file")
+        run = f"run-{uuid.uuid4().hex}"
         eligible = materialise(files.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp_ntz"))
                                .join(earlier, "src_file", "left_anti").select("src_file"))
+        if eligible.isEmpty():
+            continue
 
         text_rows = comment_text_rows(texts.join(eligible, "src_file", "left_semi"))
         info = materialise(_info_rows_with_files(walk_threads(lines.join(eligible, "src_file", "left_semi"))))
         meta_in = records.join(eligible, "src_file", "left_semi")
         meta_rows, _ = post_meta_rows(meta_in)
 
-        _write_run(text_rows, f"{state_dir}/comment_text", run)
-        _write_run(info.select("post_id", "comment_id", "created_time", "like_count", "comment_count"),
-                   f"{state_dir}/comment_info", run)
-        _write_run(meta_rows, f"{state_dir}/post_meta", run)
+        text_rows.write.parquet(f"{state_dir}/comment_text/{run}")
+        info.drop("src_file", "raw_time").write.parquet(f"{state_dir}/comment_info/{run}")
+        meta_rows.write.parquet(f"{state_dir}/post_meta/{run}")
 
         text_counts = (texts.join(eligible, "src_file", "left_semi").where(F.col("src_file").endswith(".csv"))
                        .groupBy("src_file").agg(F.count(F.lit(1)).alias("n")))
@@ -96,13 +91,14 @@ def run_incremental(spark: SparkSession, data_dir: str, state_dir: str,
         run_progress = (eligible.join(counts, "src_file", "left")
                         .select("src_file", F.lit(cutoff).cast("timestamp_ntz").alias("run_cutoff"),
                                 F.coalesce("n", F.lit(0)).cast("long").alias("rows_loaded")))
-        _write_run(run_progress, f"{state_dir}/progress", run)
-    return progress(spark, state_dir).select("src_file", "run_cutoff", "rows_loaded")
+        run_progress.write.parquet(f"{state_dir}/progress/{run}")
+    return progress(spark, state_dir)
 
 
 def loaded_table(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
-    """A table as loaded by all completed runs."""
-    return spark.read.parquet(f"{state_dir}/{name}").drop("run")
+    """A table as loaded by all finished runs."""
+    runs = finished(spark, f"{state_dir}/progress")
+    return spark.read.schema(TABLE_DDL[name]).parquet(*[f"{state_dir}/{name}/{run}" for run in runs])
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

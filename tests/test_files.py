@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import csv
+import datetime as dt
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from arbor.functions.columns import post_time
 from arbor.plans import loads
-from arbor.sources import files
+from arbor.sources import files, mixed
 from tests.fixtures import GOLDEN_LINES, GOLDEN_META, GOLDEN_TEXTS
 
 
@@ -69,3 +75,32 @@ def test_load_all_from_files(spark, scratch):
         spark, text, info, meta, location=os.path.join(scratch, "tables"), from_files=True).collect()}
     # 13 rows from a.json; b.json repeats the second line (deduplicated) and a placeholder (deduplicated)
     assert out == {"comment_text": len(GOLDEN_TEXTS) + 1, "comment_info": 13, "post_meta": 3}
+
+
+def test_csv_files_are_read_by_column_name(spark, scratch):
+    # File contents made up for this test.
+    files = {"a.csv": 'h_id,message\r\n007,"a, ""b""\nc"\r\n', "b [1].csv": "message,h_id\n  x  ,2\nNA,3\n", "c.csv": '﻿n,message,at,h_id\n1,"é 🦒",now,4\n',
+             "d.CSV": "h_id,message\n5,no\n", "empty.csv": ""}
+    for name, text in files.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as file:
+            file.write(text)
+    os.mkdir(f"{scratch}/deeper")
+    with open(f"{scratch}/deeper/e.csv", "w", encoding="utf-8") as file:
+        file.write("h_id,message\n6,deep\n")
+    found = {(r.h_id, r.message) for r in mixed.read_texts(spark, scratch).collect()}
+    assert found == {("007", 'a, "b"\nc'), ("2", "  x  "), ("3", "NA"), ("4", "é 🦒")}
+    assert ("6", "deep") in {(r.h_id, r.message) for r in mixed.read_texts(spark, scratch, subfolders=True).collect()}
+    with open(f"{scratch}/f.csv", "w", encoding="utf-8") as file:
+        file.write("id,message\n6,no id\n")
+    with pytest.raises(ValueError, match="h_id"):
+        mixed.read_texts(spark, scratch)
+
+
+def test_parquet_files_of_different_time_types_are_read_together(spark, scratch):
+    noon = dt.datetime(2018, 1, 10, 12)
+    ids = pa.array(["p"])
+    pq.write_table(pa.table({"created_time": ["2018-01-10T12:00:00Z"], "post_h_id": ids, "type": ["v"], "page_h_id": ids, "name_h_id": ids}), f"{scratch}/a.parquet")
+    pq.write_table(pa.table({"row_no": [1], "created_time": pa.array([noon], pa.timestamp("ns")), "post_h_id": ids}), f"{scratch}/b.parquet")
+    pq.write_table(pa.table({"post_h_id": ids, "created_time": pa.array([noon], pa.timestamp("us", "UTC"))}), f"{scratch}/c.parquet")
+    rows = mixed.read_records(spark, scratch).select("post_h_id", post_time(F.col("created_time")).alias("at"), "name_h_id").collect()
+    assert sorted(map(tuple, rows), key=str) == [("p", noon, "p"), ("p", noon, None), ("p", noon, None)]

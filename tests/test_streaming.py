@@ -113,3 +113,16 @@ def test_runs_with_one_new_cutoff_each_load_what_one_call_loads(spark, small_dir
         apart = incremental.run_incremental(spark, small_dir, f"{scratch}/apart", [cutoff])
     together = incremental.run_incremental(spark, small_dir, f"{scratch}/together", cutoffs)
     assert sorted(apart.collect()) == sorted(together.collect())
+
+
+def test_files_that_land_between_runs_of_one_cutoff_are_loaded_once(spark, small_dir, scratch):
+    s = Inputs(spark, small_dir)
+    cutoffs = [dt.datetime(2018, 6, 1)]
+    early, late = file_waves(s.comment_texts, 2)
+    for i, files in enumerate([early, early + late, early + late]):
+        s.comment_texts.where(F.col("src_file").isin(files)).write.parquet(f"{scratch}/data{i}/comment_texts.parquet")
+        s.thread_lines.limit(0).write.parquet(f"{scratch}/data{i}/thread_lines.parquet")
+        s.post_records.limit(0).write.parquet(f"{scratch}/data{i}/post_records.parquet")
+        progress = incremental.run_incremental(spark, f"{scratch}/data{i}", f"{scratch}/state", cutoffs)
+        assert sorted(r.src_file for r in progress.collect()) == sorted(files)
+    assert bag(incremental.loaded_table(spark, f"{scratch}/state", "comment_text")) == bag(s.comment_text)
