@@ -96,7 +96,7 @@ def _pairs(late: DataFrame, early: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """``uid`` of the late lines of ``pairs`` whose tokens reach the threshold."""
-    pairs = saved(pairs, "line-pairs")
+    pairs = saved(pairs, "line-pairs", hashes=True)
     needed = pairs.select(F.explode(F.array("early_uid", "late_uid")).alias("uid")).distinct()
     sets = saved(lines.select("uid", "tokens").join(small(saved(needed, "line-numbers")), "uid", "left_semi"), "line-sets", hashes=True)
     for side in ("early", "late"):
@@ -127,7 +127,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = every.where("class is not null")
     firsts = lines.groupBy("class").agg(F.min(F.struct("id", "uid")).alias("first")).select("first.uid")
     # Matched by line, not by class, so that the copies of one line are dealt over all tasks.
-    copies = saved(lines.select("uid").join(firsts, "uid", "left_anti"), "copied-lines")
+    copies = saved(lines.select("uid").join(firsts, "uid", "left_anti"), "copied-lines", hashes=True)
 
     n = F.size("tokens")
     prefix = F.slice(_by_rarity(lines), 1, n - F.ceil(n * SIMILARITY).cast("int") + 1)

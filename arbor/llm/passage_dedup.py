@@ -303,7 +303,7 @@ def repeated_places(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     ``texts`` has ``doc``, ``twin``, which tells texts of one ``doc`` apart, and ``text``.
     """
     stretches = texts.mapInArrow(_all_stretches, f"key long, content long, {PLACES}")
-    found = saved(_compared(stretches), "stretches")
+    found = saved(_compared(stretches), "stretches", hashes=True)
     edges = found.where("others is not null")
     cut = _with_texts(texts, edges.select("key", *PLACE, "others"), "inner")
 
@@ -319,7 +319,7 @@ def repeated_places(texts: DataFrame, crowded: int = CROWDED) -> DataFrame:
     places = results[0]
     for more in results[1:]:
         places = places.unionAll(more)
-    return saved(places, "repeated-places")
+    return saved(places, "repeated-places", hashes=True)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

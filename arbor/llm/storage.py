@@ -9,17 +9,25 @@ from arbor.session import work_dir
 
 # Rows of a few numbers that may be sent to every task: some 25 MB.
 BROADCAST_ROWS = 1_000_000
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, name: str, hashes: bool = False) -> DataFrame:
     """Write ``df`` once to the shared folder and return it read back.
 
     This cuts the lineage: a lost executor costs a re-read of the table, not
-    the work that made it.  With ``hashes`` no dictionary is tried, as hashes
-    hardly repeat.
+    the work that made it.  ``hashes`` is for large tables of hashes, which
+    hardly repeat: no dictionary is tried, and the shuffle files behind the
+    table are released once it is written.
     """
-    path = f"{work_dir(df.sparkSession, name)}/table"
-    df.write.option("parquet.enable.dictionary", str(not hashes).lower()).parquet(path)
+    spark = df.sparkSession
+    path = f"{work_dir(spark, name)}/table"
+    before = spark.conf.get(RELEASE_SHUFFLES)
+    spark.conf.set(RELEASE_SHUFFLES, str(hashes or before == "true").lower())
+    try:
+        df.write.option("parquet.enable.dictionary", str(not hashes).lower()).parquet(path)
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
