@@ -1,12 +1,13 @@
 """Keyed state tables for incremental jobs.
 
-A state table holds one row per key as Parquet, partitioned by a hash bucket
-of the key.  Merging a batch of updates reads only the buckets the batch
-touches, keeps the best row per key (smallest or largest in a given order)
-and rewrites just those buckets with dynamic partition overwrite.  Because
-"best of" is associative and idempotent, the merged state does not depend
-on how rows were grouped into batches, and replaying a batch changes
-nothing.
+A state table holds one row per key as Parquet, divided into hash buckets of
+the key.  Merging a batch of updates reads only the buckets the batch touches,
+keeps the best row per key (smallest or largest in a given order) and writes
+those buckets to a new folder.  The folder counts once its ``_SUCCESS`` file is
+there, which Spark writes last, so a merge that is stopped at any step leaves
+the table as it was.  Because "best of" is associative and idempotent, the
+merged state does not depend on how rows were grouped into batches, and
+replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from arbor.operators.partitioning import materialise
 from arbor.operators.reduce import keep_first, keep_last
+from arbor.streaming.versions import finished, next_folder, subfolders
 
 
 def _exists(spark: SparkSession, location: str) -> bool:
@@ -46,12 +48,23 @@ class KeyedState:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def read(self) -> DataFrame:
-        """Current rows (keys, order columns, payload)."""
+    def _folders(self) -> dict[int, str]:
+        """The folder of each bucket that was written last and to the end."""
+        newest: dict[int, str] = {}
+        for merge in reversed(finished(self.spark, self.location)):
+            for name in subfolders(self.spark, f"{self.location}/{merge}"):
+                newest.setdefault(int(name.split("=")[1]), f"{self.location}/{merge}/{name}")
+            if len(newest) == self.buckets:
+                break
+        return newest
+
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Current rows (keys, order columns, payload), of all buckets or the given ones."""
         columns = list(dict.fromkeys(self.keys + self.order + self.payload))
-        if not _exists(self.spark, self.location):
+        folders = [path for bucket, path in self._folders().items() if buckets is None or bucket in buckets]
+        if not folders:
             return self.spark.createDataFrame([], self.schema).select(*columns)
-        return self.spark.read.schema(self.schema + ", bucket INT").parquet(self.location).select(*columns)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(*columns)
 
     def _best(self, df: DataFrame) -> DataFrame:
         payload = [c for c in dict.fromkeys(self.order + self.payload) if c not in self.keys]
@@ -62,7 +75,7 @@ class KeyedState:
         """Current rows of the given keys (NULL keys match NULL keys)."""
         probe = keys.select(*self.keys).distinct().withColumn("bucket", self._bucket())
         touched = [r["bucket"] for r in probe.select("bucket").distinct().collect()]
-        current = self.read().withColumn("bucket", self._bucket()).where(F.col("bucket").isin(touched))
+        current = self.read(touched).withColumn("bucket", self._bucket())
         cond = [current[k].eqNullSafe(probe[k]) for k in self.keys] + [current["bucket"] == probe["bucket"]]
         return current.join(probe, cond, "left_semi").drop("bucket")
 
@@ -73,14 +86,9 @@ class KeyedState:
         touched = [r["bucket"] for r in best_new.select("bucket").distinct().collect()]
         if not touched:
             return
-        current = (self.read().withColumn("bucket", self._bucket())
-                   .where(F.col("bucket").isin(touched)).drop("bucket"))
-        combined = self._best(current.unionByName(best_new.select(*columns)))
-        # Materialise before overwriting: the result must not be read lazily
-        # from the buckets it replaces.
-        merged = materialise(combined.withColumn("bucket", self._bucket()))
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.location))
+        merged = self._best(self.read(touched).unionByName(best_new.select(*columns)))
+        (merged.withColumn("bucket", self._bucket()).repartition("bucket")
+         .write.partitionBy("bucket").parquet(next_folder(self.spark, self.location)))
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

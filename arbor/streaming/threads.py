@@ -23,7 +23,8 @@ from arbor.operators.partitioning import materialise
 from arbor.plans.activity import daily_comment_counts_of
 from arbor.plans.clean_reports import comment_engagement_by_type_of
 from arbor.schemas import DEFAULT_TIME_SQL, THREAD_LINES
-from arbor.streaming.state import DeltaResult, KeyedState, _exists
+from arbor.streaming.state import DeltaResult, KeyedState
+from arbor.streaming.versions import Versions, finished
 
 INFO_STATE_SCHEMA = (
     "post_id STRING, raw_time STRING, like_count INT, comment_count INT, landed_at TIMESTAMP_NTZ, "
@@ -118,10 +119,10 @@ def _daily_result(spark: SparkSession, state_dir: str) -> DeltaResult:
                        ["n_comments", "n_top_level", "likes"], daily_comment_counts_of, DAILY_SCHEMA)
 
 
-def _engagement_result(spark: SparkSession, state_dir: str, meta_dir: str,
+def _engagement_result(spark: SparkSession, state_dir: str, meta: Versions,
                        cutoff: dt.date | str) -> DeltaResult:
     def contributions(rows: DataFrame) -> DataFrame:
-        return comment_engagement_by_type_of(rows, spark.read.parquet(meta_dir), cutoff)
+        return comment_engagement_by_type_of(rows, meta.read(), cutoff)
 
     return DeltaResult(spark, f"{state_dir}/engagement_by_type", ["post_type"],
                        ["comment_count", "comment_up_likes"], contributions, ENGAGEMENT_SCHEMA)
@@ -147,12 +148,15 @@ def start_daily_comment_counts(spark: SparkSession, landing_dir: str, state_dir:
 def start_engagement_by_type(spark: SparkSession, landing_dir: str, state_dir: str, checkpoint: str,
                              meta: DataFrame, cutoff: dt.date | str = dt.date(2018, 1, 10),
                              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Keep per-type comment engagement up to date, joined with post metadata loaded up front."""
+    """Keep per-type comment engagement up to date, joined with post metadata.
+
+    The metadata is stored in full before the stream first starts; later starts use what was stored.
+    """
     state = _tree_state(spark, state_dir)
-    meta_dir = f"{state_dir}/post_meta"
-    if not _exists(spark, meta_dir):
-        meta.write.mode("overwrite").parquet(meta_dir)
-    result = _engagement_result(spark, state_dir, meta_dir, cutoff)
+    stored = Versions(spark, f"{state_dir}/post_meta", meta.schema)
+    if not finished(spark, stored.location):
+        stored.write(meta)
+    result = _engagement_result(spark, state_dir, stored, cutoff)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         result.update(state, _tree_updates(batch), batch_id)
@@ -173,19 +177,27 @@ def start_windowed_comment_counts(spark: SparkSession, landing_dir: str, sink_di
                                   available_now: bool = True) -> StreamingQuery:
     """Hourly event-time comment counts; nodes later than the lateness bound are dropped.
 
-    A comment seen again in a later crawl is counted once while its window
-    is open.  Windows are written once the watermark passes them.
+    A comment seen again in a later crawl is counted once.  Each batch adds
+    its counts to the table, so windows that later comments may still reach
+    are in the result as well.
     """
     nodes = nodes_of(walk_threads(read_landed_lines(spark, landing_dir)))
     comments = (nodes.where(F.col("comment_id").isNotNull() & ~is_default_time(F.col("created_time")))
-                .withColumn("event_time", F.col("created_time").cast("timestamp"))
+                .select("post_id", "comment_id", F.col("created_time").cast("timestamp").alias("event_time"))
                 .withWatermark("event_time", lateness)
                 .dropDuplicatesWithinWatermark(["post_id", "comment_id"]))
-    counts = (comments.groupBy(F.window("event_time", window).alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_comments"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_comments"))
-    writer = (counts.writeStream.outputMode("append").format("parquet")
-              .option("path", sink_dir).option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(F.window("event_time", window).alias("w")).agg(F.count(F.lit(1)).alias("n_comments"))
+        (counts.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "n_comments",
+                       F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink_dir))
+
+    return _run(comments, add, checkpoint, available_now)
+
+
+def windowed_comment_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """(window_start, window_end, n_comments) as maintained by :func:`start_windowed_comment_counts`."""
+    added = spark.read.schema("window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, n_comments BIGINT").parquet(sink_dir)
+    return added.groupBy("window_start", "window_end").agg(F.sum("n_comments").alias("n_comments"))

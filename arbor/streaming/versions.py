@@ -12,14 +12,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def finished(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the sub-folders of ``folder`` that were written to the end, in order."""
+def subfolders(spark: SparkSession, folder: str, holding: str = "") -> list[str]:
+    """Names of the sub-folders of ``folder``, in order; only those with a file named ``holding``, if given."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     root = path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory() and fs.exists(path(s.getPath(), "_SUCCESS")))
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)
+                  if s.isDirectory() and (not holding or fs.exists(path(s.getPath(), holding))))
+
+
+def finished(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the versions under ``folder`` that were written to the end, in order."""
+    return subfolders(spark, folder, "_SUCCESS")
+
+
+def next_folder(spark: SparkSession, folder: str) -> str:
+    """A new folder for the version after the newest whole one."""
+    names = finished(spark, folder)
+    number = int(names[-1].split("-")[1]) + 1 if names else 0
+    return f"{folder}/version-{number:08d}-{uuid.uuid4().hex[:8]}"
 
 
 class Versions:
@@ -37,6 +50,4 @@ class Versions:
 
     def write(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be worked out from the version in force, the next version."""
-        names = finished(self.spark, self.location)
-        number = int(names[-1].split("-")[1]) + 1 if names else 0
-        rows.write.parquet(f"{self.location}/version-{number:08d}-{uuid.uuid4().hex[:8]}")
+        rows.write.parquet(next_folder(self.spark, self.location))

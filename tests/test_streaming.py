@@ -8,11 +8,13 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from arbor.functions.columns import is_default_time
 from arbor.plans.activity import daily_comment_counts_of
 from arbor.plans.context import Inputs
 from arbor.streaming import incremental, snapshots
 from arbor.streaming import text as text_stream
 from arbor.streaming import threads as thread_stream
+from arbor.streaming.versions import finished
 
 
 def land(raw, folder, files):
@@ -126,3 +128,29 @@ def test_files_that_land_between_runs_of_one_cutoff_are_loaded_once(spark, small
         progress = incremental.run_incremental(spark, f"{scratch}/data{i}", f"{scratch}/state", cutoffs)
         assert sorted(r.src_file for r in progress.collect()) == sorted(files)
     assert bag(incremental.loaded_table(spark, f"{scratch}/state", "comment_text")) == bag(s.comment_text)
+
+
+def test_hourly_counts_hold_open_windows_and_each_comment_once(spark, small_dir, scratch):
+    s = Inputs(spark, small_dir)
+    landing, sink, ckpt = f"{scratch}/land", f"{scratch}/counts", f"{scratch}/ckpt"
+    for i, files in enumerate(file_waves(s.thread_lines, 2)):
+        land(s.thread_lines, f"{landing}/w{i}", files)
+        # no comment is late for so wide a bound
+        thread_stream.start_windowed_comment_counts(spark, landing, sink, ckpt, lateness="400 days").awaitTermination()
+    comments = s.tree.where(~is_default_time(F.col("created_time")))
+    want = comments.groupBy(F.date_trunc("hour", F.col("created_time").cast("timestamp")).cast("timestamp_ntz")).count()
+    assert bag(thread_stream.windowed_comment_counts(spark, sink).drop("window_end")) == bag(want)
+
+
+def test_a_stopped_merge_leaves_the_state_as_it_was(spark, small_dir, scratch):
+    nodes = Inputs(spark, small_dir).nodes.checkpoint()
+    early, late = (nodes.where(when) for when in ("landed_at < '2018-01-15'", "landed_at >= '2018-01-15'"))
+    snapshots.merge_snapshots(spark, scratch, early)
+    before = bag(snapshots.snapshot_table(spark, scratch))
+    snapshots.merge_snapshots(spark, scratch, late)
+    after = bag(snapshots.snapshot_table(spark, scratch))
+    newest = os.path.join(scratch, finished(spark, scratch)[-1])
+    os.remove(f"{newest}/_SUCCESS")  # as if the merge had been stopped before its last step
+    assert bag(snapshots.snapshot_table(spark, scratch)) == before != after
+    snapshots.merge_snapshots(spark, scratch, late)
+    assert bag(snapshots.snapshot_table(spark, scratch)) == after
