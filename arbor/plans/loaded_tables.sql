@@ -131,15 +131,17 @@ comment_info AS (
                                  ORDER BY src_file, line_no, ord) AS rn
     FROM info_rows) WHERE rn = 1
 ),
-comment_text AS (
+text_rows AS (
   SELECT CASE WHEN h_id IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
                             '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE h_id END AS h_id,
          CASE WHEN message IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND',
-                               '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE message END AS message
+                               '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'n/a', 'nan', 'null') THEN NULL ELSE message END AS message,
+         landed_at
   FROM comment_texts WHERE suffix(src_file, '.csv')
 ),
+comment_text AS (SELECT h_id, message FROM text_rows),
 meta_rows AS (
-  SELECT src_file, row_no, type, post_h_id, page_h_id, name_h_id,
+  SELECT src_file, row_no, landed_at, type, post_h_id, page_h_id, name_h_id,
     coalesce(
       CASE WHEN regexp_matches(created_time,
                 '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$')

@@ -8,17 +8,21 @@ loading lives in :mod:`arbor.streaming.incremental`.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arbor.functions.columns import null_tokens, post_time
-from arbor.operators.flatten import walk_threads
+from arbor.operators.flatten import rejects_of, walk_threads
 from arbor.operators.reduce import keep_first
 from arbor.schemas import MAX_TYPE_LENGTH, META_SUFFIX, TEXT_SUFFIX, THREAD_SUFFIX
 from arbor.session import configure, work_dir
-from arbor.sinks.tables import append_table, create_table
+from arbor.sinks.tables import append_table, create_table, stored
 from arbor.sources import files, mixed, raw
 
+LOG = logging.getLogger(__name__)
+
 
 def comment_text_rows(comment_texts: DataFrame, suffix: str = TEXT_SUFFIX) -> DataFrame:
     """comment_text rows: one per data row of a ``.csv`` file, null tokens as NULL."""
@@ -46,20 +50,20 @@ def comment_info_rows(walked: DataFrame) -> DataFrame:
     return kept.select("post_id", "comment_id", "created_time", "like_count", "comment_count")
 
 
-def post_meta_rows(post_records: DataFrame, suffix: str = META_SUFFIX) -> tuple[DataFrame, DataFrame]:
+def post_meta_rows(post_records: DataFrame, suffix: str = META_SUFFIX, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """(post_meta rows, rejected rows) from rows of ``.parquet`` files.
 
     Times are parsed to wall-clock TIMESTAMP_NTZ; a type longer than five
     characters does not fit the table and its row is rejected.  No
-    deduplication: repeats are kept.
+    deduplication: repeats are kept.  ``keep`` names further columns to pass on.
     """
     rows = post_records.where(F.col("src_file").endswith(suffix))
     typed = rows.select(
         post_time(F.col("created_time")).alias("created_time"),
-        "type", "post_h_id", "page_h_id", "name_h_id", "src_file", "row_no",
+        "type", "post_h_id", "page_h_id", "name_h_id", "src_file", "row_no", *keep,
     )
     too_long = F.coalesce(F.char_length("type") > MAX_TYPE_LENGTH, F.lit(False))
-    loaded = typed.where(~too_long).select("created_time", "type", "post_h_id", "page_h_id", "name_h_id")
+    loaded = typed.where(~too_long).select("created_time", "type", "post_h_id", "page_h_id", "name_h_id", *keep)
     rejected = typed.where(too_long).select(
         "src_file", "row_no", "type", "post_h_id", F.lit("type_too_long").alias("reason"))
     return loaded, rejected
@@ -73,6 +77,22 @@ def _load(spark: SparkSession, rows: DataFrame, table: str, location: str | None
     return rows
 
 
+def _load_info(spark: SparkSession, thread_lines: DataFrame, location: str | None) -> DataFrame:
+    """Load thread lines into ``comment_info`` and what was skipped into ``comment_info_rejects``; they are parsed once."""
+    location = location or work_dir(spark, "comment_info")
+    walked = stored(walk_threads(thread_lines, THREAD_SUFFIX), "walked-threads")
+    _load(spark, rejects_of(walked), "comment_info_rejects", f"{location}_rejects")
+    return _load(spark, comment_info_rows(walked), "comment_info", location)
+
+
+def _load_meta(spark: SparkSession, post_records: DataFrame, location: str | None) -> DataFrame:
+    """Load post metadata into ``post_meta`` and rejected rows into ``post_meta_rejects``."""
+    location = location or work_dir(spark, "post_meta")
+    loaded, rejected = post_meta_rows(post_records)
+    _load(spark, rejected, "post_meta_rejects", f"{location}_rejects")
+    return _load(spark, loaded, "post_meta", location)
+
+
 def load_comment_text(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load comment text rows into table ``comment_text``; returns the appended rows."""
     configure(spark)
@@ -80,17 +100,19 @@ def load_comment_text(spark: SparkSession, data_dir: str, location: str | None =
 
 
 def load_comment_info(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load thread lines into table ``comment_info``; returns the appended rows."""
-    configure(spark)
-    walked = walk_threads(raw.thread_lines(spark, data_dir), THREAD_SUFFIX)
-    return _load(spark, comment_info_rows(walked), "comment_info", location)
+    """Load thread lines into table ``comment_info``; returns the appended rows.
+
+    Skipped lines and subtrees go to table ``comment_info_rejects`` with their file.
+    """
+    return _load_info(configure(spark), raw.thread_lines(spark, data_dir), location)
 
 
 def load_post_meta(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load post metadata rows into table ``post_meta``; returns the appended rows."""
-    configure(spark)
-    loaded, _ = post_meta_rows(raw.post_records(spark, data_dir))
-    return _load(spark, loaded, "post_meta", location)
+    """Load post metadata rows into table ``post_meta``; returns the appended rows.
+
+    Rows whose type is too long go to table ``post_meta_rejects`` with their file.
+    """
+    return _load_meta(configure(spark), raw.post_records(spark, data_dir), location)
 
 
 def load_text_folder(spark: SparkSession, folder: str, subfolders: bool = False, location: str | None = None) -> DataFrame:
@@ -99,16 +121,13 @@ def load_text_folder(spark: SparkSession, folder: str, subfolders: bool = False,
     return _load(spark, rows, "comment_text", location)
 
 
-def load_meta_folder(spark: SparkSession, folder: str, subfolders: bool = False, location: str | None = None,
-                     rejects: str | None = None) -> DataFrame:
+def load_meta_folder(spark: SparkSession, folder: str, subfolders: bool = False, location: str | None = None) -> DataFrame:
     """Load a folder of Parquet files, whose columns and time types may differ, into table ``post_meta``.
 
-    Rows whose type is too long are written to the folder ``rejects`` with their file.
+    Rows whose type is too long go to table ``post_meta_rejects`` with their file.
     """
     rows = mixed.read_records(configure(spark), folder, META_SUFFIX, subfolders).withColumn("row_no", F.lit(None).cast("long"))
-    loaded, rejected = post_meta_rows(rows)
-    rejected.drop("row_no").write.mode("append").parquet(rejects or f"{work_dir(spark, 'post-meta-rejects')}/rows")
-    return _load(spark, loaded, "post_meta", location)
+    return _load_meta(spark, rows, location)
 
 
 def post_meta_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +142,8 @@ def load_all(spark: SparkSession, text_dir: str, info_dir: str | None = None,
     """Run the three independent loads and report rows appended per table.
 
     Each load commits on its own; a failure in one does not undo the others.
+    The error of a failed load is logged and its count is NULL; if all fail,
+    the first error is raised.
     With ``from_files`` the three directories hold landed CSV, JSON-lines and
     Parquet files; otherwise each holds the raw-row tables.  The thread and
     metadata directories default to ``text_dir``.
@@ -135,33 +156,25 @@ def load_all(spark: SparkSession, text_dir: str, info_dir: str | None = None,
     else:
         readers = (raw.comment_texts, raw.thread_lines, raw.post_records)
 
-    def texts() -> DataFrame:
-        return readers[0](spark, text_dir)
-
-    def lines() -> DataFrame:
-        return readers[1](spark, info_dir)
-
-    def records() -> DataFrame:
-        return readers[2](spark, meta_dir)
-
-    jobs = [
-        ("comment_text", lambda: comment_text_rows(texts())),
-        ("comment_info", lambda: comment_info_rows(walk_threads(lines()))),
-        ("post_meta", lambda: post_meta_rows(records())[0]),
-    ]
+    jobs = {
+        "comment_text": lambda to: _load(spark, comment_text_rows(readers[0](spark, text_dir)), "comment_text", to),
+        "comment_info": lambda to: _load_info(spark, readers[1](spark, info_dir), to),
+        "post_meta": lambda to: _load_meta(spark, readers[2](spark, meta_dir), to),
+    }
     counts = []
     errors = []
-    for table, rows in jobs:
+    for table, load in jobs.items():
         try:
             before = spark.table(table).count() if spark.catalog.tableExists(table) else 0
-            _load(spark, rows(), table, f"{base}/{table}")
+            load(f"{base}/{table}")
             counts.append((table, spark.table(table).count() - before))
-        except Exception as exc:  # one failed load must not stop the others
-            errors.append((table, exc))
+        except Exception as error:  # one failed load must not stop the others
+            LOG.error("the load of %s failed", table, exc_info=error)
+            errors.append(error)
             counts.append((table, None))
     result = spark.createDataFrame(counts, "table_name STRING, rows_loaded BIGINT")
     if errors and len(errors) == len(jobs):
-        raise errors[0][1]
+        raise errors[0]
     return result
 
 

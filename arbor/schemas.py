@@ -96,4 +96,7 @@ TABLE_DDL = {
         "created_time TIMESTAMP_NTZ, type STRING, post_h_id STRING, "
         "page_h_id STRING, name_h_id STRING"
     ),
+    # What the loads skipped, with where it came from.
+    "comment_info_rejects": "src_file STRING, line_no BIGINT, reason STRING, node_h_id STRING",
+    "post_meta_rejects": "src_file STRING, row_no BIGINT, type STRING, post_h_id STRING, reason STRING",
 }

@@ -5,6 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arbor.schemas import TABLE_DDL
+from arbor.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and return it read back, for results that are used several times."""
+    path = f"{work_dir(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def create_table(spark: SparkSession, name: str, location: str, ddl: str | None = None) -> str:

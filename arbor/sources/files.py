@@ -6,8 +6,9 @@ modification time as ``landed_at``.  Files of every name are read; the
 loaders select theirs by suffix, so audits can still see the others.
 
 Positions come from ``_metadata.file_block_start`` and
-``monotonically_increasing_id()`` taken at the scan: within a split the ids
-increase in file order, and splits are ordered by their start offset.
+``monotonically_increasing_id()`` taken at the scan: within a block of a file
+the ids count up row by row.  Only the number of rows of each block is brought
+together, so a huge file is numbered by as many tasks as it has blocks.
 """
 
 from __future__ import annotations
@@ -22,9 +23,11 @@ from arbor.sinks.convert import CSV_READ_OPTIONS
 
 def _positioned(df: DataFrame, position: str) -> DataFrame:
     """Add the 1-based row position within each file and the file's landing time."""
-    order = Window.partitionBy("src_file").orderBy("_block", "_id")
-    return (df.withColumn(position, F.row_number().over(order).cast("long"))
-            .drop("_block", "_id"))
+    earlier = Window.partitionBy("src_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (df.groupBy("src_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("src_file", "_block", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift")))
+    return (df.join(blocks, ["src_file", "_block"]).withColumn(position, F.col("_id") + F.col("_shift"))
+            .drop("_block", "_id", "_shift"))
 
 
 def _with_file(df: DataFrame) -> DataFrame:

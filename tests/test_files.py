@@ -75,6 +75,31 @@ def test_load_all_from_files(spark, scratch):
         spark, text, info, meta, location=os.path.join(scratch, "tables"), from_files=True).collect()}
     # 13 rows from a.json; b.json repeats the second line (deduplicated) and a placeholder (deduplicated)
     assert out == {"comment_text": len(GOLDEN_TEXTS) + 1, "comment_info": 13, "post_meta": 3}
+    rejects = spark.read.parquet(os.path.join(scratch, "tables", "comment_info_rejects")) if os.path.isdir(
+        os.path.join(scratch, "tables", "comment_info_rejects")) else spark.table("comment_info_rejects")
+    assert {(os.path.basename(r.src_file), r.line_no, r.reason) for r in rejects.collect()} >= {
+        ("a.json", 6, "malformed_line"), ("a.json", 7, "malformed_line")}
+
+
+def test_a_failed_load_is_reported_and_leaves_the_others(spark, scratch, caplog):
+    info, text, _ = make_dirs(scratch)
+    out = {r.table_name: r.rows_loaded for r in loads.load_all(
+        spark, text, info, os.path.join(scratch, "absent"), location=os.path.join(scratch, "more"), from_files=True).collect()}
+    assert out == {"comment_text": len(GOLDEN_TEXTS) + 1, "comment_info": 13, "post_meta": None}
+    assert "the load of post_meta failed" in caplog.text
+
+
+def test_a_file_of_many_blocks_is_numbered_across_them(spark, scratch):
+    lines = [f"line {i}" for i in range(5000)]
+    with open(f"{scratch}/a.json", "w", encoding="utf-8") as file:
+        file.write("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = files.read_thread_files(spark, scratch).select("line_no", "line").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(tuple, rows)) == [(i + 1, line) for i, line in enumerate(lines)]
 
 
 def test_csv_files_are_read_by_column_name(spark, scratch):
