@@ -105,7 +105,7 @@ class _Classes(dict):
 
     def __missing__(self, word: str) -> tuple[int, float]:
         found = next(((INSULT, self.stems[word[:n]]) for n in STEM_LENGTHS if word[:n] in self.stems and len(word) >= n), (OTHER, 1.0))
-        if len(self) < 500_000:
+        if len(self) < 100_000:
             self[word] = found
         return found
 
