@@ -12,14 +12,17 @@ def fold(id_col: str = "doc_id", folds: int = 4) -> Column:
 
 
 def sample(rows: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of the rows, all if there are fewer, chosen by the hash of their text."""
+    """About ``most`` of the rows, all if there are fewer, chosen by the hash of all their columns.
+
+    With an id among these, copies of a text are chosen one by one.
+    """
     share = most / max(rows.count(), 1)
-    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    return rows if share >= 1 else rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 20)) < int(share * (1 << 20)))
 
 
 def with_labels(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(text, label) of the documents whose label is 0 or 1."""
+    """(text, label, key) of the documents whose label is 0 or 1; ``key`` is the id."""
     named = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("key"), F.col(label_col).cast("int").alias("label"))
     texts = docs.select(F.col(id_col).alias("key"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    return texts.join(named, "key").select("text", "label")
+    return texts.join(named, "key").select("text", "label", "key")

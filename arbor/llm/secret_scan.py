@@ -2,8 +2,8 @@
 
 Patterns find candidates in each text.  The hash of every candidate value is
 then counted over the whole corpus by distinct repositories and distinct
-owners: a value that several owners have is a sample from some manual, and one
-that only its owner has looks live.  Three plain patterns are always reported;
+owners: a value that several owners or very many repositories have is a sample
+from some manual, and one that only its owner has in a few places looks live.  Three plain patterns are always reported;
 the looser ones are reported only where their value belongs to few owners.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +34,8 @@ KINDS = ("assign", "access", "hex", "vendor", "address", "opaque")
 BASE = 3  # the first three kinds are always reported
 # A value that at least this many owners have is an example.
 EXAMPLE_OWNERS = 3
+# So is one that an owner's template has carried into this many repositories.
+EXAMPLE_REPOSITORIES = 25
 LEAST_ENTROPY = 3.5
 
 
@@ -51,8 +55,14 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
         found += [(m.start(1), 4, m.end(1), m[1]) for m in ADDRESS.finditer(text)]
     found += [(m.start(), 3, m.end(), m[0]) for m in VENDOR.finditer(text)]
     found += [(m.start(), 5, m.end(), m[0]) for m in OPAQUE.finditer(text) if entropy(m[0]) >= LEAST_ENTROPY]
-    plain = [(start, end) for start, kind, end, _ in found if kind < BASE]
-    return sorted(x for x in found if x[1] < BASE or not any(start < x[2] and x[0] < end for start, end in plain))
+    plain = sorted((start, end) for start, kind, end, _ in found if kind < BASE)
+    starts, reach = [start for start, _ in plain], list(accumulate((end for _, end in plain), max))
+
+    def is_free(start: int, end: int) -> bool:
+        before = bisect_right(starts, end - 1)  # plain spans that start before ``end``
+        return not before or reach[before - 1] <= start
+
+    return sorted(x for x in found if x[1] < BASE or is_free(x[0], x[2]))
 
 
 def _joined(spans: list[tuple]) -> str:
@@ -66,9 +76,10 @@ def scan_secrets(docs: DataFrame, repository_col: str, owner_col: str,
     ``base`` and ``spans`` list ``kind:start:end`` in code points, by start and
     kind: ``base`` the three plain kinds, ``spans`` everything reported.
     ``n_live`` and ``n_example`` count the values in ``spans`` that fewer than
-    three owners have, and those that more have.  Null text counts as empty
+    three owners and 25 repositories have, and those that more have.  Null text counts as empty
     and has no spans; all rows without an owner count as one owner.  Repeated
-    rows are reported each; further columns are ignored.
+    rows are reported each; further columns are ignored, and an empty table gives
+    no rows.
     """
     def run(batches):
         for part in batches:
@@ -98,7 +109,7 @@ def scan_secrets(docs: DataFrame, repository_col: str, owner_col: str,
     spread = (candidates.groupBy("value", who.alias("owner")).agg(F.count_distinct("repository").alias("repositories"))
               .groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories")))
     names = F.array(*map(F.lit, KINDS))
-    judged = candidates.join(spread, "value").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
+    judged = candidates.join(spread, "value").withColumn("live", (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES))
     spans = (judged.where((F.col("kind") < BASE) | F.col("live")).groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("spans"),
         F.sum(F.col("live").cast("long")).alias("n_live"), F.sum((~F.col("live")).cast("long")).alias("n_example")))

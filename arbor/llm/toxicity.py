@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arbor.llm.labelled import sample
+from arbor.llm.storage import saved
 
 INSULT, HARM, INTENT, TARGET, NEGATION, REPORT, OTHER = range(7)
 
@@ -155,20 +156,19 @@ def learn_insults(labelled: DataFrame) -> dict[str, float]:
     if not n or not toxic or toxic == n:
         return {}
     counted = terms.groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).where("n >= 3")
-    tested = counted.count()
-    found = counted.where("toxic >= 0.8 * n").orderBy(F.desc("toxic"), "term").limit(5000).collect()
-    base, out = toxic / n, {}
-    for term, seen, bad in found:
-        share = min(bad / seen, 1 - 1e-9)
-        evidence = bad * math.log(share / base) + (seen - bad) * math.log((1 - share) / (1 - base))
-        if evidence > math.log(max(tested, 2)):
-            out[term] = share
-    return out
+    counted = saved(counted, "insult-terms")
+    base, share = toxic / n, F.least(F.col("toxic") / F.col("n"), F.lit(1 - 1e-9))
+    evidence = F.col("toxic") * F.log(share / base) + (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - base))
+    found = counted.where("toxic >= 0.8 * n").where(evidence > math.log(max(counted.count(), 2)))
+    return {term: weight for term, weight in found.select("term", share).collect()}
 
 
 def fit_toxicity(labelled: DataFrame, most: int = LABELLED_ROWS) -> ToxicityModel:
-    """Learn from (text, label) rows, about ``most`` of them; label 1 is toxic."""
-    rows = sample(labelled, most)
+    """Learn from (text, label) rows, about ``most`` of them; label 1 is toxic.
+
+    Without rows of both labels the grammar keeps its given words and weights.
+    """
+    rows = saved(sample(labelled, most), "labelled-texts")
     model = ToxicityModel(learn_insults(rows))
 
     def run(batches):
@@ -196,8 +196,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """The id column and ``score``, the probability from 0 to 1 that the text is toxic.
 
     Null counts as the empty text, which has no clause and gets the lowest
-    scores.  Rows with null or repeated ids each get their score, and further
-    columns are ignored.
+    scores.  Texts of any length are read whole.  Rows with null or repeated
+    ids each get their score, further columns are ignored, and an empty table
+    gives no rows.
     """
     def run(batches):
         classes, grammar = _Classes(model.learned), Grammar()

@@ -9,14 +9,17 @@ records with equal payloads of at least 100 bytes, the first becomes a response
 and the others revisits that name it and carry no payload.
 
 Archives are read and written by Spark, one archive per row, so any store that
-Spark reaches will do and a repeated task leaves no half-written file.
+Spark reaches will do and a repeated task leaves no half-written file.  Of a damaged
+archive, the records before the damage are converted; ``damaged_archives`` tells
+where each one breaks off and why.  An empty file has no records.
 """
 
 from __future__ import annotations
 
-import gzip
 import hashlib
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,8 +34,19 @@ LEAST_REVISIT = 100
 
 
 def _archive(content: pa.Scalar) -> bytes:
+    """The archive's bytes; of a damaged gzip file, those before the damage."""
     data = content.as_py()
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+    if data[:2] != b"\x1f\x8b":
+        return data
+    parts = []
+    try:
+        while data[:2] == b"\x1f\x8b":
+            member = zlib.decompressobj(wbits=31)
+            parts.append(member.decompress(data))
+            data = member.unused_data
+    except zlib.error:
+        pass
+    return b"".join(parts)
 
 
 def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -46,7 +60,8 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         line = data[at:stop if stop >= 0 else len(data)].decode("utf-8", "replace").strip()
         if not fields and not line.startswith("filedesc:"):
             raise ValueError("an ARC file starts with a filedesc record")
-        values = line.split(" ")
+        # A URL may hold blanks; the fields after it do not.
+        values = line.rsplit(" ", len(fields) - 1) if fields else line.split(" ")
         start = stop + 1
         end = start + int(values[-1])
         if stop < 0 or end > len(data):
@@ -60,12 +75,24 @@ def arc_records(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         at = end
 
 
+def sound_records(data: bytes, damage: list[tuple[int, str]] | None = None) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """The records of :func:`arc_records` up to the first damage, which is noted in ``damage``."""
+    last = 0
+    try:
+        for last, header, body in arc_records(data):
+            yield last, header, body
+    except (ValueError, IndexError) as error:
+        if damage is not None:
+            damage.append((last, str(error)))
+
+
 def http_parts(content: bytes) -> tuple[bytes, bytes]:
     """An HTTP response's head, with its empty line, and its payload; content without a head is all payload."""
     if not content.startswith(b"HTTP/"):
         return b"", content
-    head, gap, payload = content.partition(b"\r\n\r\n")
-    return head + gap, payload
+    gap = re.search(rb"\r?\n\r?\n", content)
+    end = gap.end() if gap else len(content)
+    return content[:end], content[end:]
 
 
 def record_id(*parts: bytes) -> str:
@@ -90,7 +117,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
         for part in batches:
             for file, content in zip(part.column(0), part.column(1)):
                 rows = []
-                for offset, header, body in arc_records(_archive(content)):
+                for offset, header, body in sound_records(_archive(content)):
                     head, payload = http_parts(body)
                     rows.append((offset, record_id(header[URL].encode(), header[DATE].encode(), head, payload), header[URL], timestamp(header[DATE]),
                                  head.decode("utf-8", "replace"), len(payload), hashlib.sha256(payload).hexdigest()))
@@ -103,6 +130,22 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
         run, "file string, offset long, record_id string, uri string, date string, head string, payload_bytes long, payload_digest string")
 
 
+def damaged_archives(spark: SparkSession, path: str) -> DataFrame:
+    """(file, after, reason) of the ARC files that cannot be read to their end; ``after`` is the last sound record's offset."""
+    def run(batches):
+        for part in batches:
+            rows = []
+            for file, content in zip(part.column(0), part.column(1)):
+                damage: list[tuple[int, str]] = []
+                for _ in sound_records(_archive(content), damage):
+                    pass
+                rows += [(file.as_py(), *x) for x in damage]
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, (pa.string(), pa.int64(), pa.string()))), ["file", "after", "reason"])
+
+    return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, "file string, after long, reason string")
+
+
 def _written(kind: str, header: dict[str, str], body: bytes) -> bytes:
     lines = [f"WARC-Type: {kind}", *(f"{k}: {v}" for k, v in header.items()), f"Content-Length: {len(body)}"]
     return b"WARC/1.1\r\n" + "\r\n".join(lines).encode() + b"\r\n\r\n" + body
@@ -130,7 +173,7 @@ def convert(spark: SparkSession, arc_path: str, warc_path: str, order: Column |
                 earlier = {x["offset"]: x for x in known.as_py() or []}
                 out = [_written("warcinfo", {"WARC-Record-ID": f"<{record_id(content.as_py())}>", "WARC-Date": timestamp(""),
                                              "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n")]
-                for offset, header, body in arc_records(_archive(content)):
+                for offset, header, body in sound_records(_archive(content)):
                     head, payload = http_parts(body)
                     fields = {
                         "WARC-Record-ID": f"<{record_id(header[URL].encode(), header[DATE].encode(), head, payload)}>",
