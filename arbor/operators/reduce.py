@@ -1,7 +1,7 @@
 """Keep-one-row-per-key reductions.
 
-Each reduction is a hash aggregate of ``min(struct(order..., payload...))``:
-Spark combines rows map-side before the shuffle, so a key that holds a third
+Each reduction aggregates ``min(struct(order..., payload...))``.  As the kept
+row holds text, Spark sorts by key to do so; it still combines rows map-side before the shuffle, so a key that holds a third
 of all rows costs one row per map task in the exchange, not a third of the
 data in one sort.
 """
