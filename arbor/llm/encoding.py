@@ -27,7 +27,7 @@ PLAIN = bytes([0x09, 0x0A, 0x0D, *range(0x20, 0x7F), *range(0xA1, 0x100)])
 LETTERS = "a-zªµºß-öø-ÿ"
 NUMBERS = "0-9²³¹¼½¾"
 PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{NUMBERS}]|[^\\s{LETTERS}{NUMBERS}]+")
-CACHED_PIECES = 400_000
+CACHED_PIECES = 100_000
 
 
 def _byte_letters() -> dict[int, str]:
