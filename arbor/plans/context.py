@@ -81,3 +81,19 @@ class Inputs:
     @cached_property
     def texts(self) -> DataFrame:
         return tree.text_per_comment(self.comment_text)
+
+
+class SeasonInputs(Inputs):
+    """The same for the steadier community, whose raw tables are season_lines, season_texts and season_posts."""
+
+    @cached_property
+    def thread_lines(self) -> DataFrame:
+        return raw.read_raw(self.spark, self.data_dir, "season_lines")
+
+    @cached_property
+    def comment_texts(self) -> DataFrame:
+        return raw.read_raw(self.spark, self.data_dir, "season_texts")
+
+    @cached_property
+    def post_records(self) -> DataFrame:
+        return raw.read_raw(self.spark, self.data_dir, "season_posts")

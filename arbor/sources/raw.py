@@ -15,6 +15,9 @@ RAW_TABLES = {
     "thread_lines": THREAD_LINES,
     "comment_texts": COMMENT_TEXTS,
     "post_records": POST_RECORDS,
+    "season_lines": THREAD_LINES,
+    "season_texts": COMMENT_TEXTS,
+    "season_posts": POST_RECORDS,
 }
 
 
