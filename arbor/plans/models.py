@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from arbor.functions.columns import char_length, is_default_time
 from arbor.functions.text import words
+from arbor.operators.partitioning import materialise
 from arbor.plans.context import Inputs
 
 NUMERIC_FEATURES = ["depth", "hour", "day_of_week", "log_chars", "log_likes"]
@@ -145,16 +146,17 @@ def message_topics_of(texts: DataFrame, k: int = 8, features: int = 1 << 18, see
 
     Words are hashed into ``features``, so rare ones count too.  The top terms
     of a topic are the most frequent words of its comments.  A comment without
-    words has weight 0.
+    words has weight 0.  Word counts are stored first, as every iteration of the
+    fit reads them.
     """
     docs = texts.where(F.col("message").isNotNull()).select("h_id", words(F.col("message")).alias("words"))
     counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
-    lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="counts", optimizer="online")
-    model = Pipeline(stages=[counts, lda]).fit(docs)
+    counted = materialise(counts.transform(docs))
+    model = LDA(k=k, maxIter=20, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
     dist = vector_to_array(F.col("topicDistribution"))
-    scored = model.transform(docs).select("h_id", "words", dist.alias("d")).select(
+    scored = materialise(model.transform(counted).select("h_id", "words", dist.alias("d")).select(
         "h_id", "words", F.array_max("d").alias("topic_weight"),
-        (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"))
+        (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic")))
     used = scored.select(F.col("topic").alias("t"), F.explode("words").alias("word")).groupBy("t", "word").count()
     place = F.row_number().over(Window.partitionBy("t").orderBy(F.desc("count"), "word"))
     top = used.withColumn("place", place).where("place <= 8").groupBy("t").agg(
