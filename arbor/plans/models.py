@@ -83,9 +83,12 @@ def reply_prediction_of(features: DataFrame, train_share: float = 0.8) -> DataFr
 
 
 def like_count_regression_of(features: DataFrame, test_share: float = 0.2, seed: int = 11) -> DataFrame:
-    """Fit like counts on held-in comments; report held-out error against a mean baseline."""
+    """Fit like counts on held-in comments; report held-out error against a mean baseline.
+
+    The features are stored first, as the fit and every metric read them.
+    """
     u = F.pmod(F.xxhash64(F.lit(seed), "post_id", "comment_id"), F.lit(1000)) / 1000.0
-    labelled = features.withColumn("label", F.col("like_count").cast("double"))
+    labelled = materialise(features.withColumn("label", F.col("like_count").cast("double")))
     train, test = labelled.where(u >= test_share), labelled.where(u < test_share)
     stages = _type_stages(["depth", "hour", "day_of_week", "log_chars"])
     model = Pipeline(stages=stages + [GBTRegressor(maxIter=20, maxDepth=5, seed=seed)]).fit(train)
