@@ -67,7 +67,11 @@ def known_by(features: DataFrame, cut: int) -> DataFrame:
 
 
 def reply_prediction_of(features: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Train on what was known of the earliest comments, score the newer ones with a reply probability."""
+    """Train on what was known of the earliest comments, score the newer ones with a reply probability.
+
+    The features are stored first, as the time cut, the fit and the scores read them.
+    """
+    features = materialise(features)
     secs = F.unix_timestamp(F.col("created_time").cast("timestamp"))
     cut = features.select(F.percentile_approx(secs, train_share, 10000).alias("cut")).first()["cut"]
     train = known_by(features, cut)
