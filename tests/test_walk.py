@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
+
+from arbor.operators import flatten
 from arbor.operators.flatten import walk_line
 from tests.fixtures import GOLDEN_LINES
 
@@ -139,3 +142,12 @@ def test_deep_parser_agrees_with_json_module():
              "1.5e3", "-0", '{"a":"\x01"}', "", "   ", '{"a":true,"b":false}', "[[[]]]", '{"a"}']
     for case in cases:
         assert deep(case) == strict(case), case
+
+
+def test_frames_stay_small_however_many_comments_a_line_has(monkeypatch):
+    monkeypatch.setattr(flatten, "WALKED_ROWS", 3)
+    lines = pd.DataFrame({"src_file": ["a", "b"], "line_no": [1, 2], "landed_at": pd.Timestamp(0), "line": GOLDEN_LINES[:2]})
+    frames = list(flatten._walk_batches(iter([lines])))
+    assert max(map(len, frames)) == 3
+    walked = [(file, row[2]) for file, line in zip("ab", GOLDEN_LINES) for row in walk_line(line)]
+    assert [(r.src_file, r.node_h_id) for frame in frames for r in frame.itertuples()] == walked
