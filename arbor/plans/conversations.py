@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from arbor.functions.columns import is_default_time
 from arbor.operators.links import chains
+from arbor.operators.partitioning import materialise
 from arbor.plans.context import Inputs
 from arbor.session import work_dir
 
@@ -63,7 +64,9 @@ def export_conversations_of(tree: DataFrame, texts: DataFrame) -> DataFrame:
     """One JSON document per top-level comment with all replies beneath it, to any depth.
 
     Comments that parent links do not connect to a top-level comment are absent.
+    The tree is stored first, as it is read for the links and for the documents.
     """
+    tree = materialise(tree)
     placed = chains(tree).select("post_id", "comment_id", "top")
     rows = tree.join(placed, ["post_id", "comment_id"]).join(texts, F.col("comment_id") == F.col("h_id"), "left")
     time = F.when(~is_default_time(F.col("created_time")), F.date_format("created_time", "yyyy-MM-dd'T'HH:mm:ss"))
