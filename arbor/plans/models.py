@@ -133,7 +133,11 @@ def page_profiles(tree: DataFrame, posts: DataFrame, meta: DataFrame) -> DataFra
 
 
 def page_engagement_clusters_of(profiles: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
-    """k-means clusters of pages on scaled log volumes, depth and activity shares."""
+    """k-means clusters of pages on scaled log volumes, depth and activity shares.
+
+    The profiles are stored first, as scaling, clustering and the result read them.
+    """
+    profiles = materialise(profiles)
     shares = [c for c in profiles.columns if c.startswith("share_h")]
     feats = profiles.select(
         "*", F.log1p("n_posts").alias("l_posts"), F.log1p("n_comments").alias("l_comments"),
