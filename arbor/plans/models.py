@@ -137,7 +137,7 @@ def page_engagement_clusters_of(profiles: DataFrame, k: int = 4, seed: int = 5)
 
     The profiles are stored first, as scaling, clustering and the result read them.
     """
-    profiles = materialise(profiles)
+    profiles = materialise(profiles).repartition("page_h_id")
     shares = [c for c in profiles.columns if c.startswith("share_h")]
     feats = profiles.select(
         "*", F.log1p("n_posts").alias("l_posts"), F.log1p("n_comments").alias("l_comments"),
