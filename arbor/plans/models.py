@@ -135,7 +135,8 @@ def page_profiles(tree: DataFrame, posts: DataFrame, meta: DataFrame) -> DataFra
 def page_engagement_clusters_of(profiles: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     """k-means clusters of pages on scaled log volumes, depth and activity shares.
 
-    The profiles are stored first, as scaling, clustering and the result read them.
+    The profiles are stored first, as scaling, clustering and the result read
+    them, and dealt out by page, so that small parts are merged.
     """
     profiles = materialise(profiles).repartition("page_h_id")
     shares = [c for c in profiles.columns if c.startswith("share_h")]
@@ -157,15 +158,15 @@ def message_topics_of(texts: DataFrame, k: int = 8, features: int = 1 << 18, see
 
     Words are hashed into ``features``, so rare ones count too.  The top terms
     of a topic are the most frequent words of its comments.  A comment without
-    words has weight 0.  Word counts are stored first, as every iteration of the
-    fit reads them.
+    words has weight 0.  Every comment's topic is inferred once and stored,
+    as the top terms and the result read it.
     """
     docs = texts.where(F.col("message").isNotNull()).select("h_id", words(F.col("message")).alias("words"))
     counts = HashingTF(inputCol="words", outputCol="counts", numFeatures=features)
-    counted = materialise(counts.transform(docs))
-    model = LDA(k=k, maxIter=20, seed=seed, featuresCol="counts", optimizer="online").fit(counted)
+    lda = LDA(k=k, maxIter=20, seed=seed, featuresCol="counts", optimizer="online")
+    model = Pipeline(stages=[counts, lda]).fit(docs)
     dist = vector_to_array(F.col("topicDistribution"))
-    scored = materialise(model.transform(counted).select("h_id", "words", dist.alias("d")).select(
+    scored = materialise(model.transform(docs).select("h_id", "words", dist.alias("d")).select(
         "h_id", "words", F.array_max("d").alias("topic_weight"),
         (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic")))
     used = scored.select(F.col("topic").alias("t"), F.explode("words").alias("word")).groupBy("t", "word").count()
