@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from arbor.operators import flatten
 from arbor.operators.flatten import walk_line
@@ -151,3 +152,14 @@ def test_frames_stay_small_however_many_comments_a_line_has(monkeypatch):
     assert max(map(len, frames)) == 3
     walked = [(file, row[2]) for file, line in zip("ab", GOLDEN_LINES) for row in walk_line(line)]
     assert [(r.src_file, r.node_h_id) for frame in frames for r in frame.itertuples()] == walked
+
+
+def test_long_lines_reach_the_workers_in_small_batches(spark):
+    def sizes(batches):
+        for pdf in batches:
+            yield pd.DataFrame({"chars": [int(pdf["line"].str.len().sum())]})
+
+    lines = spark.range(0, 100, 1, 1).select(F.repeat(F.lit("x"), 500_000).alias("line"))
+    chars = [r.chars for r in lines.mapInPandas(sizes, "chars long").collect()]
+    assert sum(chars) == 50_000_000
+    assert max(chars) < 10_000_000
